@@ -83,7 +83,9 @@ def cross_feed_duplicates(feeds: Feeds) -> DataFrame:
     groups = tagged.groupBy(*schemas.CANONICAL_COLUMNS).agg(
         F.count(F.lit(1)).alias("_rows"), F.bit_or("_feed_bit").alias("_mask")
     )
-    names = F.concat_ws(",", *[F.when((F.col("_mask") & (1 << (n - 1))) != 0, F.lit(str(n))) for n in range(1, 5)])
+    names = F.concat_ws(
+        ",", *[F.when(F.col("_mask").bitwiseAND(1 << (n - 1)) != 0, F.lit(str(n))) for n in range(1, 5)]
+    )
     return (
         groups.where(F.col("_rows") >= 2)
         .groupBy(names.alias("feeds"))

@@ -67,7 +67,7 @@ def upsert(
     take_new = hit
     if keep_greater_since is not None:
         own = F.struct(*[F.col(c) for c in updates])
-        theirs = F.struct(*[F.col(_new(c)) for c in updates])
+        theirs = F.struct(*[F.col(_new(c)).alias(c) for c in updates])
         mine_greater = F.array_max(F.array(own, theirs)).eqNullSafe(own) & C.any_differs(
             [(c, _new(c)) for c in updates]
         )

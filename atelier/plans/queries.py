@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 
 from atelier import schemas
 from atelier.operators import consolidate as cons
+from atelier.operators import identity as ident
 from atelier.operators import incremental as inc
+from atelier.operators import learn
 from atelier.operators import quality as qa
 from atelier.operators import report as rep
-from atelier.operators.upsert import new_key_ids, pick_winners, upsert
+from atelier.operators import sketches as sk
+from atelier.operators.upsert import new_key_ids, pick_winners
 from atelier.plans import load as ld
 from atelier.plans import reporting
 from atelier.session import fresh_dir, ts_lit, utc_micros
@@ -454,3 +457,46 @@ def null_key_dimension_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def customers_per_craftsman(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each craftsman's distinct customers, orders and share of all orders."""
     return qa.customers_per_craftsman(order_detail(spark, data_dir))
+
+
+# ---------------------------------------------------------------- sketches and learned estimates
+
+
+def approx_median_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, a lead time within 1% rank error of the median of all customers' orders."""
+    return sk.approx_median_lead_time(_report_orders(spark, data_dir))
+
+
+def approx_distinct_customers_per_craftsman(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per craftsman, exact orders and an estimate of distinct customers."""
+    return sk.approx_distinct_customers_per_craftsman(order_detail(spark, data_dir))
+
+
+def approx_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, the product types with at least five percent of the month's orders."""
+    return sk.heavy_categories(_report_orders(spark, data_dir))
+
+
+def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer records of all feeds and the warehouse grouped into persons by shared email."""
+    feeds = read_feeds(spark, data_dir)
+    rows = ident.customer_nodes(
+        {
+            "craft_market_wide": feeds.craft_market_wide,
+            "craft_market_orders_customers": feeds.craft_market_orders_customers,
+            "craft_market_customers": feeds.craft_market_customers,
+            "external_customers": feeds.external_customers,
+            "d_customer": Warehouse.in_folder(data_dir).read(spark, "d_customer"),
+        }
+    )
+    return ident.connected_customers(rows)
+
+
+def product_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A category for every product from its name and description, scored on held-out rows."""
+    return learn.product_type_classifier(Warehouse.in_folder(data_dir).read(spark, "d_product"))
+
+
+def lead_time_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast days to completion of open orders from product, craftsman and month."""
+    return learn.lead_time_forecast(order_detail(spark, data_dir))

@@ -85,8 +85,13 @@ def refresh_customer_report(
     log_path: str,
     out_report_path: str,
     stop_before_log: bool = False,
+    append_log: bool = True,
 ) -> RefreshOutput:
-    """Recompute the customers changed since the logged watermark and upsert their rows."""
+    """Recompute the customers changed since the logged watermark and upsert their rows.
+
+    With ``append_log=False`` the caller appends the returned next watermark itself,
+    after recording whatever else must be committed with the report.
+    """
     refuse_same_location([report_path, log_path], [out_report_path])
     frames = warehouse.tables(spark)
     watermark = inc.read_watermark(read_log(spark, log_path))
@@ -100,5 +105,6 @@ def refresh_customer_report(
     write_table(refreshed, out_report_path)
     if stop_before_log:
         raise RefreshStopped("refresh stopped after writing the report")
-    append_load_log(spark, log_path, following)
+    if append_log:
+        append_load_log(spark, log_path, following)
     return RefreshOutput(out_report_path, log_path, watermark, following)

@@ -39,6 +39,26 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def _hadoop_path(path: str):
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        raise RuntimeError("no active Spark session")
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    hpath, fs = _hadoop_path(path)
+    return bool(fs.exists(hpath))
+
+
+def is_file(path: str) -> bool:
+    hpath, fs = _hadoop_path(path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
+
+
 def utc_micros(value: str | _dt.datetime) -> int:
     """Microseconds since the epoch for a UTC wall-clock time such as '2027-01-01 00:00:00'."""
     if isinstance(value, str):

@@ -10,22 +10,19 @@ Parquet path that the same plan is still reading.
 from __future__ import annotations
 
 import dataclasses
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from atelier import schemas
+from atelier.session import path_exists
 
 
 def table_path(folder: str, table: str) -> str:
-    """Location of a table in a data folder: a single-file table if present, else a folder."""
+    """Location of a table in a data folder: ``<table>.parquet`` if present, else ``<table>``."""
     single = f"{folder.rstrip('/')}/{table}.parquet"
-    if "://" in folder and not folder.startswith("file:"):
-        return single
-    local = single[len("file:"):] if single.startswith("file:") else single
-    return single if os.path.exists(local) else f"{folder.rstrip('/')}/{table}"
+    return single if path_exists(single) else f"{folder.rstrip('/')}/{table}"
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
