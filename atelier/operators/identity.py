@@ -7,7 +7,8 @@ propagation on the node-email bipartite graph: every node starts with its smalle
 email key, then labels alternate through emails and nodes, each taking the minimum
 of its neighbours, until no label changes.  Each round is two joins and two
 partially aggregated group-bys; a hot email shared by many nodes is just a large
-group.  Labels are checkpointed every round so the lineage stays one round deep.
+group.  Labels are staged in the shared checkpoint folder every round, so the lineage
+stays one round deep.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from atelier.session import stage
+
 MAX_ROUNDS = 100
 
 
@@ -34,24 +37,34 @@ def customer_nodes(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def _node_key() -> F.Column:
+    """One non-NULL join key per node, so a NULL customer id is still one node."""
+    return F.concat_ws(
+        "\u0000", F.col("source_table"), F.coalesce(F.col("customer_id").cast("string"), F.lit("\u0001"))
+    )
+
+
 def connected_customers(rows: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """One row per node with its component's smallest email key and the component size."""
-    node = ["source_table", "customer_id"]
-    nodes = rows.select(*node).distinct()
-    edges = rows.where(F.col("key").isNotNull()).select(*node, "key").distinct().checkpoint(eager=True)
-    labels = edges.groupBy(*node).agg(F.min("key").alias("label")).checkpoint(eager=True)
+    keyed = rows.withColumn("node", _node_key())
+    nodes = keyed.select("node", "source_table", "customer_id").distinct()
+    edges = stage(keyed.where(F.col("key").isNotNull()).select("node", "key").distinct(), "identity_edges")
+    labels = stage(edges.groupBy("node").agg(F.min("key").alias("label")), "identity_labels")
     for _ in range(max_rounds):
-        by_email = edges.join(labels, node).groupBy("key").agg(F.min("label").alias("label"))
-        fresh = edges.join(by_email, "key").groupBy(*node).agg(F.min("label").alias("label")).checkpoint(eager=True)
-        moved = fresh.join(labels.withColumnRenamed("label", "_old"), node).where(F.col("label") < F.col("_old"))
+        by_email = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("label"))
+        fresh = stage(edges.join(by_email, "key").groupBy("node").agg(F.min("label").alias("label")),
+                      "identity_labels")
+        moved = fresh.join(labels.withColumnRenamed("label", "_old"), "node").where(F.col("label") < F.col("_old"))
         labels = fresh
         if moved.isEmpty():
             break
     else:
         raise RuntimeError(f"customer clusters did not converge in {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    labelled = labels.join(sizes, "label").select(*node, F.col("label").alias("cluster_key"), "cluster_size")
-    singletons = nodes.join(labels.select(*node), node, "left_anti").select(
-        *node, F.lit(None).cast("string").alias("cluster_key"), F.lit(1).cast("long").alias("cluster_size")
+    labelled = labels.join(sizes, "label").select("node", F.col("label").alias("cluster_key"), "cluster_size")
+    return nodes.join(labelled, "node", "left").select(
+        "source_table",
+        "customer_id",
+        "cluster_key",
+        F.coalesce(F.col("cluster_size"), F.lit(1)).cast("long").alias("cluster_size"),
     )
-    return labelled.unionByName(singletons)

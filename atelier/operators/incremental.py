@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from atelier import schemas
 from atelier.operators.keys import assign_ids
 from atelier.operators.report import star_join
-from atelier.session import max_long, max_micros, ts_lit, utc_micros
+from atelier.session import max_long, max_micros, stage, ts_lit, utc_micros
 
 WATERMARK_FLOOR = "1900-01-01 00:00:00"
 STAMPS = ["order_load_dttm", "craftsman_load_dttm", "customer_load_dttm", "product_load_dttm"]
@@ -87,7 +87,7 @@ def customer_history(detail: DataFrame, changed_customers: DataFrame) -> DataFra
 def _with_existing_ids(report: DataFrame, rows: DataFrame) -> DataFrame:
     """Rows with the report's id for pairs it already holds and new ids for the rest."""
     ids = report.select(*schemas.REPORT_KEY, "id")
-    matched = rows.join(ids, schemas.REPORT_KEY, "left").checkpoint(eager=True)
+    matched = stage(rows.join(ids, schemas.REPORT_KEY, "left"), "report_rows")
     kept_ids = matched.where(F.col("id").isNotNull())
     fresh = assign_ids(
         matched.where(F.col("id").isNull()).drop("id"), schemas.REPORT_KEY, "id", base=max_long(report, "id")

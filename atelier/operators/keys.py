@@ -3,11 +3,12 @@
 New keys are numbered densely in key order, starting above the table's highest id.
 Spark has no identity column for Parquet tables, ``monotonically_increasing_id``
 depends on the partitioning, and a global ``row_number`` runs in one task.  So the
-new keys are range-partitioned and sorted, each row records its partition and its
-position in it, and the result is checkpointed to the shared checkpoint folder
-(range bounds are sampled, so a recomputation could move rows between
-partitions).  The per-partition counts -- one small row per partition -- give each
-partition its offset.  Because the numbering follows the key order alone, the same
+new keys are staged (range partitioning samples its input before shuffling it, so
+a costly input would otherwise be computed twice), range-partitioned and sorted;
+each row records its partition and its position in it, and the result is staged
+again in the shared checkpoint folder (range bounds are sampled, so a
+recomputation could move rows between partitions).  The per-partition counts --
+one small row per partition -- give each partition its offset.  Because the numbering follows the key order alone, the same
 input gives every key the same id whatever the number of partitions or workers.
 """
 
@@ -16,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from atelier.session import checkpoint_root
+from atelier.session import stage
 
 _PID, _POS, _OFFSET = "_id_partition", "_id_position", "_id_offset"
 
@@ -30,14 +31,14 @@ def assign_ids(
 ) -> DataFrame:
     """Add ``id_col`` = base + dense rank of ``order_by`` (which must be unique per row)."""
     spark = df.sparkSession
-    checkpoint_root(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        df.repartitionByRange(max(1, n), *order_by)
+    ranged = stage(
+        stage(df, "id_input")
+        .repartitionByRange(max(1, n), *order_by)
         .sortWithinPartitions(*order_by)
         .withColumn(_PID, F.spark_partition_id())
-        .withColumn(_POS, F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))
-        .checkpoint(eager=True)
+        .withColumn(_POS, F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)),
+        "id_ranges",
     )
     counts = sorted((r[0], r[1]) for r in ranged.groupBy(_PID).count().collect())
     offsets, running = [], 0

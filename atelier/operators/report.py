@@ -7,8 +7,8 @@ counts by status.
 
 Plan shape.  The reportable orders are aggregated once, map side, to a fine grain
 (customer, month, craftsman, category, status, lead time).  The three consumers --
-monthly metrics, category ranking and craftsman ranking -- read that one
-aggregate, so the fact is scanned once and Spark reuses its exchange.  Rankings
+monthly metrics, category ranking and craftsman ranking -- read that one persisted
+aggregate, so the fact is scanned and star-joined once.  Rankings
 are ``min(struct(-count, tie-break))`` aggregates rather than windows, so they get
 partial aggregation and a customer with a third of all orders never lands whole in
 one task.  Lifetime value is a window sum over the customer's (at most a few dozen)
@@ -18,11 +18,13 @@ counts; its buffer holds distinct lead times, which are bounded by the time span
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from atelier import schemas
 from atelier.functions import columns as C
+from atelier.session import stage
 
 CUSTOMER_ATTRS = ["customer_name", "customer_address", "customer_birthday", "customer_email"]
 
@@ -171,20 +173,30 @@ def top_craftsman(craftsman_counts: DataFrame) -> DataFrame:
 
 
 def report_candidates(orders: DataFrame) -> DataFrame:
-    """Unconformed report values per customer and month, before type narrowing."""
-    grain = order_grain(orders)
-    monthly = monthly_metrics(grain)
-    categories = top_category(category_frequency(grain)).drop("orders")
-    craftsmen = top_craftsman(craftsman_frequency(grain)).drop("orders")
-    by_customer = Window.partitionBy("customer_id")
-    return (
-        monthly.join(categories, ["customer_id", "report_period"])
-        .withColumn("ltv_raw", F.sum("month_spend").over(by_customer))
-        .join(craftsmen, "customer_id")
-        .withColumn("income_raw", C.platform_income("month_spend"))
-        .withColumn("avg_raw", C.exact_average("month_spend", "count_month_orders"))
-        .withColumn("median_rounded", F.bround(F.col("median_raw"), 0))
-    )
+    """Unconformed report values per customer and month, staged, before type narrowing.
+
+    The grain is persisted so its three consumers share one scan of the fact (their
+    differing column needs would otherwise stop Spark from reusing the exchange);
+    the result is staged in the shared checkpoint folder and the grain released.
+    Persisted blocks lost with an executor are recomputed from the lineage.
+    """
+    grain = order_grain(orders).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        monthly = monthly_metrics(grain)
+        categories = top_category(category_frequency(grain)).drop("orders")
+        craftsmen = top_craftsman(craftsman_frequency(grain)).drop("orders")
+        by_customer = Window.partitionBy("customer_id")
+        candidates = (
+            monthly.join(categories, ["customer_id", "report_period"])
+            .withColumn("ltv_raw", F.sum("month_spend").over(by_customer))
+            .join(craftsmen, "customer_id")
+            .withColumn("income_raw", C.platform_income("month_spend"))
+            .withColumn("avg_raw", C.exact_average("month_spend", "count_month_orders"))
+            .withColumn("median_rounded", F.bround(F.col("median_raw"), 0))
+        )
+        return stage(candidates, "report_candidates")
+    finally:
+        grain.unpersist()
 
 
 def contract_rules(candidates: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from atelier import schemas
 from atelier.operators import incremental as inc
 from atelier.operators import report as rep
 from atelier.operators.keys import assign_ids
-from atelier.session import max_micros
+from atelier.session import max_micros, stage
 from atelier.sources.tables import (
     Warehouse,
     WarehouseFrames,
@@ -52,8 +52,8 @@ def report_candidates_all(frames: WarehouseFrames) -> DataFrame:
 def build_customer_report(spark: SparkSession, warehouse: Warehouse, out_dir: str) -> ReportOutput:
     """Write the full report and its quarantine (rows breaking the column contract)."""
     frames = warehouse.tables(spark)
-    # Computed once for both outputs; the checkpoint is report-sized, far below the fact.
-    candidates = report_candidates_all(frames).checkpoint(eager=True)
+    # The candidates are staged once for both outputs (report-sized, far below the fact).
+    candidates = report_candidates_all(frames)
     quarantine = f"{out_dir}/report_quarantine"
     write_table(rep.contract_rules(candidates), quarantine)
     complete = candidates.where(rep.C.all_not_null(rep.CUSTOMER_ATTRS))
@@ -95,7 +95,7 @@ def refresh_customer_report(
     refuse_same_location([report_path, log_path], [out_report_path])
     frames = warehouse.tables(spark)
     watermark = inc.read_watermark(read_log(spark, log_path))
-    delta = delta_summary(frames, watermark).checkpoint(eager=True)
+    delta = stage(delta_summary(frames, watermark), "refresh_delta")
     newest = max_micros(delta, "newest")
     following = watermark if newest is None else max(newest, watermark)
     changed = delta.select("customer_id").distinct()

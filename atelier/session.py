@@ -59,6 +59,18 @@ def is_file(path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
 
 
+def stage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Materialise a DataFrame as a Parquet table in the shared checkpoint folder; read it back.
+
+    This cuts the lineage like ``checkpoint()`` but computes the plan once (an
+    unpersisted reliable checkpoint recomputes it to write), stores it columnar,
+    and survives the loss of any executor.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def utc_micros(value: str | _dt.datetime) -> int:
     """Microseconds since the epoch for a UTC wall-clock time such as '2027-01-01 00:00:00'."""
     if isinstance(value, str):
