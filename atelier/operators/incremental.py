@@ -84,9 +84,14 @@ def customer_history(detail: DataFrame, changed_customers: DataFrame) -> DataFra
     return detail.join(changed_customers.select("customer_id"), "customer_id", "left_semi")
 
 
-def _with_existing_ids(report: DataFrame, rows: DataFrame) -> DataFrame:
-    """Rows with the report's id for pairs it already holds and new ids for the rest."""
-    ids = report.select(*schemas.REPORT_KEY, "id")
+def _with_existing_ids(report: DataFrame, rows: DataFrame, customers: DataFrame) -> DataFrame:
+    """Rows with the report's id for pairs it already holds and new ids for the rest.
+
+    Only the ids of the given customers are looked up: the semi-join against that
+    (usually small) set runs before the lookup join, so the whole report's keys are
+    never shuffled for it.
+    """
+    ids = report.join(customers.select("customer_id"), "customer_id", "left_semi").select(*schemas.REPORT_KEY, "id")
     matched = stage(rows.join(ids, schemas.REPORT_KEY, "left"), "report_rows")
     kept_ids = matched.where(F.col("id").isNotNull())
     fresh = assign_ids(
@@ -98,13 +103,14 @@ def _with_existing_ids(report: DataFrame, rows: DataFrame) -> DataFrame:
 def replace_customers(report: DataFrame, rows: DataFrame, customers: DataFrame) -> DataFrame:
     """The report with every row of ``customers`` replaced by ``rows``, keeping pair ids."""
     kept = report.join(customers.select("customer_id"), "customer_id", "left_anti")
-    return kept.select(*schemas.REPORT_COLUMNS).unionByName(_with_existing_ids(report, rows))
+    return kept.select(*schemas.REPORT_COLUMNS).unionByName(_with_existing_ids(report, rows, customers))
 
 
 def upsert_pairs(report: DataFrame, rows: DataFrame) -> DataFrame:
     """The report with each (customer, month) of ``rows`` replaced or added, keeping ids."""
     kept = report.join(rows.select(*schemas.REPORT_KEY), schemas.REPORT_KEY, "left_anti")
-    return kept.select(*schemas.REPORT_COLUMNS).unionByName(_with_existing_ids(report, rows))
+    customers = rows.select("customer_id").distinct()
+    return kept.select(*schemas.REPORT_COLUMNS).unionByName(_with_existing_ids(report, rows, customers))
 
 
 def append_rows(report: DataFrame, rows: DataFrame) -> DataFrame:

@@ -18,6 +18,8 @@ counts; its buffer holds distinct lead times, which are bounded by the time span
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -262,3 +264,63 @@ def column_contract_violations(
     orders = reportable_orders(fact, craftsman, customer, product, complete_only=False)
     candidates = with_customer_attributes(report_candidates(orders), customer)
     return contract_rules(candidates)
+
+
+CRAFTSMAN_ATTRS = ["craftsman_name", "craftsman_address", "craftsman_birthday", "craftsman_email"]
+CRAFTSMAN_SHARE = Decimal("0.90")
+
+
+def craftsman_report(fact: DataFrame, craftsman: DataFrame, customer: DataFrame, product: DataFrame) -> DataFrame:
+    """One row per craftsman and month of order creation, the seller-side twin of the report.
+
+    Orders are those of ``order_detail``.  The craftsman keeps 90% of the month's
+    spend and the platform 10%, each rounded once to cents; the average price, the
+    median lead time, the favourite category (ties to the smallest, NULL last) and
+    the status counts follow the customer report's rules.  Distinct customers are a
+    two-level aggregation on (craftsman, month, customer), so the hot craftsman's
+    customers spread over many tasks.
+    """
+    orders = order_detail(fact, craftsman, customer, product)
+    status = F.col("order_status")
+    monthly = orders.groupBy("craftsman_id", "report_period").agg(
+        F.sum("product_price").alias("month_spend"),
+        F.count(F.lit(1)).alias("count_month_orders"),
+        F.countDistinct("customer_id").alias("count_month_customers"),
+        F.percentile("lead_time_days", F.lit(0.5)).alias("median_raw"),
+        F.count_if(status == "created").alias("count_month_order_created"),
+        F.count_if(status == "in progress").alias("count_month_order_in_progress"),
+        F.count_if(status == "delivery").alias("count_month_order_delivery"),
+        F.count_if(status == "done").alias("count_month_order_done"),
+        F.count_if(status != "done").alias("count_month_order_not_done"),
+    )
+    types = orders.groupBy("craftsman_id", "report_period", "product_type").agg(F.count(F.lit(1)).alias("orders"))
+    pick = F.min(
+        F.struct(
+            (-F.col("orders")).alias("neg"),
+            F.col("product_type").isNull().alias("is_null"),
+            F.col("product_type").alias("product_type"),
+        )
+    ).alias("w")
+    top = types.groupBy("craftsman_id", "report_period").agg(pick).select(
+        "craftsman_id", "report_period", F.col("w.product_type").alias("top_month_product_category")
+    )
+    median = F.bround(F.col("median_raw"), 0)
+    return (
+        monthly.join(top, ["craftsman_id", "report_period"])
+        .join(craftsman.select("craftsman_id", *CRAFTSMAN_ATTRS), "craftsman_id")
+        .select(
+            "craftsman_id",
+            *CRAFTSMAN_ATTRS,
+            F.round(F.col("month_spend") * F.lit(CRAFTSMAN_SHARE), 2).cast("decimal(15,2)").alias("craftsman_money"),
+            C.platform_income("month_spend").cast("decimal(15,2)").alias("platform_money"),
+            "count_month_orders",
+            "count_month_customers",
+            C.exact_average("month_spend", "count_month_orders").cast("decimal(10,2)").alias("avg_month_price_order"),
+            C.fail_when(median > C.SMALLINT_MAX, "median lead time does not fit smallint", median)
+            .cast("smallint")
+            .alias("median_month_order_lead_time_days"),
+            "top_month_product_category",
+            *STATUS_COUNT_COLUMNS,
+            "report_period",
+        )
+    )

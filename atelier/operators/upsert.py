@@ -3,7 +3,9 @@
 ``upsert`` replaces ``MERGE INTO`` for Parquet tables: target rows whose key is in
 the batch take the batch's attributes (even NULL) and keep their id; batch keys not
 in the target become new rows with new ids; every other target row passes
-unchanged, NULL-keyed rows included (a NULL key part never matches).
+unchanged, NULL-keyed rows included (a NULL key part never matches).  Batch rows
+with a NULL key part are not inserted: they could never be matched again and would
+pile up with every load.
 
 When a batch holds several attribute tuples for one key, the greatest tuple wins,
 NULL lowest, so the result does not depend on the order rows arrive in.
@@ -58,7 +60,8 @@ def upsert(
     """
     if touch not in ("always", "changed"):
         raise ValueError("touch must be 'always' or 'changed'")
-    winners = pick_winners(batch, keys, updates)
+    # A batch row with a NULL key part could never be matched again; it is not inserted.
+    winners = pick_winners(batch.where(C.all_not_null(keys)), keys, updates)
     stamp = ts_lit(batch_micros)
     incoming = winners.select(*keys, *[F.col(c).alias(_new(c)) for c in updates]).withColumn(_HIT, F.lit(True))
     joined = target.join(incoming, keys, "left")

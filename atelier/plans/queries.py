@@ -173,6 +173,12 @@ def top_craftsman_all_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.top_craftsman(rep.craftsman_frequency(rep.order_grain(_report_orders(spark, data_dir))))
 
 
+def craftsman_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per craftsman and month: earnings split, orders, customers, lead time, favourite category."""
+    t = _frames(spark, data_dir)
+    return rep.craftsman_report(t.f_order, t.d_craftsman, t.d_customer, t.d_product)
+
+
 # ---------------------------------------------------------------- change detection
 
 

@@ -52,9 +52,12 @@ def test_new_keys_get_ids_above_the_highest_in_key_order(spark):
     assert len(rows) == 7
 
 
-def test_null_key_parts_never_match(spark):
-    rows = _run(spark, [("Cat", None, "Batch NULL mail")])
-    assert rows[("Cat", None)]["address"] == "Null Mail 3"
+def test_null_key_parts_never_match_and_are_not_inserted(spark):
+    batch = spark.createDataFrame([("Cat", None, "Batch NULL mail")], BATCH_SCHEMA)
+    out = upsert(_target(spark), batch, ["name", "email"], ["address"], "pid", utc_micros(T)).collect()
+    assert len(out) == 4
+    cat = [r for r in out if r["name"] == "Cat"]
+    assert len(cat) == 1 and cat[0]["address"] == "Null Mail 3" and cat[0]["pid"] == 3
 
 
 def test_conflicting_batch_tuples_pick_the_greatest_null_lowest(spark):
