@@ -8,9 +8,11 @@ favourite craftsman span all of a customer's months and the median cannot be
 maintained from stored totals.
 
 Plan shape of the delta: each table is filtered on its own stamp (pushed down to
-the Parquet scan), the small sets of changed dimension ids are left-joined to the
-fact, and only the surviving fact rows are star-joined.  Filtering the full star
-join instead would shuffle the whole fact to evaluate an OR across four tables.
+the Parquet scan), the sets of changed dimension ids are staged and counted, and
+broadcast to the fact scan when under a fixed row bound (a shuffled join beyond
+it), and only the surviving fact rows are star-joined -- with the delta itself
+broadcast when it is small.  Filtering the full star join instead would shuffle
+the whole fact to evaluate an OR across four tables.
 """
 
 from __future__ import annotations
@@ -20,8 +22,8 @@ from pyspark.sql import functions as F
 
 from atelier import schemas
 from atelier.operators.keys import assign_ids
-from atelier.operators.report import star_join
-from atelier.session import max_long, max_micros, stage, ts_lit, utc_micros
+from atelier.operators.report import STAR_COLUMNS, star_join
+from atelier.session import broadcast_if_small, max_long, max_micros, stage, ts_lit, utc_micros
 
 WATERMARK_FLOOR = "1900-01-01 00:00:00"
 STAMPS = ["order_load_dttm", "craftsman_load_dttm", "customer_load_dttm", "product_load_dttm"]
@@ -40,9 +42,10 @@ def changed_orders(
     w = ts_lit(watermark)
 
     def changed_ids(dim: DataFrame, id_col: str, flag: str) -> DataFrame:
-        return dim.where(F.col("load_dttm") > w).select(id_col).distinct().withColumn(flag, F.lit(True))
+        ids = dim.where(F.col("load_dttm") > w).select(id_col).distinct().withColumn(flag, F.lit(True))
+        return broadcast_if_small(ids)[0]
 
-    candidates = (
+    candidates, small = broadcast_if_small(
         fact.join(changed_ids(craftsman, "craftsman_id", "_k"), "craftsman_id", "left")
         .join(changed_ids(customer, "customer_id", "_c"), "customer_id", "left")
         .join(changed_ids(product, "product_id", "_p"), "product_id", "left")
@@ -51,7 +54,22 @@ def changed_orders(
         )
         .drop("_k", "_c", "_p")
     )
-    return star_join(candidates, craftsman, customer, product).select(
+    if small:
+        return _small_star(candidates, craftsman, customer, product, w)
+    return _flagged(star_join(candidates, craftsman, customer, product), w)
+
+
+def _small_star(candidates: DataFrame, craftsman: DataFrame, customer: DataFrame, product: DataFrame, w):
+    """Star join of a small, broadcast delta: each dimension streams past it unshuffled."""
+    f = candidates.withColumnRenamed("load_dttm", "order_load_dttm")
+    step = F.broadcast(f).join(craftsman.withColumnRenamed("load_dttm", "craftsman_load_dttm"), "craftsman_id")
+    step = F.broadcast(step).join(customer.withColumnRenamed("load_dttm", "customer_load_dttm"), "customer_id")
+    step = F.broadcast(step).join(product.withColumnRenamed("load_dttm", "product_load_dttm"), "product_id")
+    return _flagged(step.select(*STAR_COLUMNS), w)
+
+
+def _flagged(star: DataFrame, w) -> DataFrame:
+    return star.select(
         "*",
         (F.col("order_load_dttm") > w).alias("order_newer"),
         (F.col("craftsman_load_dttm") > w).alias("craftsman_newer"),

@@ -20,7 +20,7 @@ from atelier import schemas
 from atelier.operators import incremental as inc
 from atelier.operators import report as rep
 from atelier.operators.keys import assign_ids
-from atelier.session import max_micros, stage
+from atelier.session import broadcast_if_small, max_micros, stage
 from atelier.sources.tables import (
     Warehouse,
     WarehouseFrames,
@@ -98,7 +98,7 @@ def refresh_customer_report(
     delta = stage(delta_summary(frames, watermark), "refresh_delta")
     newest = max_micros(delta, "newest")
     following = watermark if newest is None else max(newest, watermark)
-    changed = delta.select("customer_id").distinct()
+    changed, _ = broadcast_if_small(delta.select("customer_id").distinct())
     history = frames.f_order.join(changed, "customer_id", "left_semi")
     rows = rep.report_rows(history, frames.d_craftsman, frames.d_customer, frames.d_product)
     refreshed = inc.replace_customers(read_report(spark, report_path), rows, changed)

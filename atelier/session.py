@@ -71,6 +71,21 @@ def stage(df: DataFrame, name: str = "stage") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+# Largest keyed set broadcast to every task: 2M rows of ids is tens of megabytes.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
+    """Stage a derived set, count it, and mark it for broadcast only under ``limit`` rows.
+
+    Above the limit the plan falls back to a shuffled join, so what is broadcast
+    always has a checked size.
+    """
+    staged = stage(df, "broadcast_candidate")
+    small = staged.count() <= limit
+    return (F.broadcast(staged) if small else staged), small
+
+
 def utc_micros(value: str | _dt.datetime) -> int:
     """Microseconds since the epoch for a UTC wall-clock time such as '2027-01-01 00:00:00'."""
     if isinstance(value, str):
