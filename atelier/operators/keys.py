@@ -10,17 +10,23 @@ again in the shared checkpoint folder (range bounds are sampled, so a
 recomputation could move rows between partitions).  The per-partition counts --
 one small row per partition -- give each partition its offset.  Because the numbering follows the key order alone, the same
 input gives every key the same id whatever the number of partitions or workers.
+A batch of at most ``SINGLE_TASK_LIMIT`` new keys -- a size checked on the staged
+input -- is numbered by one ordered window instead, with the same result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from atelier.session import stage
 
 _PID, _POS, _OFFSET = "_id_partition", "_id_position", "_id_offset"
 
+# Up to this many new keys are numbered by one ordered window in a single task:
+# the work is bounded, and it saves the sampling and staging passes.
+SINGLE_TASK_LIMIT = 100_000
+
 
 def assign_ids(
     df: DataFrame,
@@ -28,12 +34,17 @@ def assign_ids(
     id_col: str,
     base: int = 0,
     num_partitions: int | None = None,
+    single_task_limit: int = SINGLE_TASK_LIMIT,
 ) -> DataFrame:
     """Add ``id_col`` = base + dense rank of ``order_by`` (which must be unique per row)."""
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    staged = stage(df, "id_input")
+    if staged.count() <= single_task_limit:
+        rank = F.row_number().over(Window.orderBy(*order_by))
+        return staged.withColumn(id_col, (F.lit(base) + rank).cast("long"))
     ranged = stage(
-        stage(df, "id_input")
+        staged
         .repartitionByRange(max(1, n), *order_by)
         .sortWithinPartitions(*order_by)
         .withColumn(_PID, F.spark_partition_id())

@@ -18,5 +18,6 @@ delta AS (
     WHERE order_load_dttm > TIMESTAMPTZ '2026-11-15 00:00:00+00' OR craftsman_load_dttm > TIMESTAMPTZ '2026-11-15 00:00:00+00'
        OR customer_load_dttm > TIMESTAMPTZ '2026-11-15 00:00:00+00' OR product_load_dttm > TIMESTAMPTZ '2026-11-15 00:00:00+00'
 )
-SELECT greatest(coalesce(max(greatest(order_load_dttm, craftsman_load_dttm, customer_load_dttm, product_load_dttm)), TIMESTAMPTZ '2026-11-15 00:00:00+00'), TIMESTAMPTZ '2026-11-15 00:00:00+00') AS next_watermark
+SELECT timezone('UTC', greatest(coalesce(max(greatest(order_load_dttm, craftsman_load_dttm, customer_load_dttm,
+                                                    product_load_dttm)), TIMESTAMPTZ '2026-11-15 00:00:00+00'), TIMESTAMPTZ '2026-11-15 00:00:00+00')) AS next_watermark
 FROM delta

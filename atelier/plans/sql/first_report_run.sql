@@ -14,5 +14,6 @@ WITH star AS (
     JOIN d_product p ON p.product_id = f.product_id
 )
 SELECT CAST(1 AS BIGINT) AS id,
-       max(greatest(order_load_dttm, craftsman_load_dttm, customer_load_dttm, product_load_dttm)) AS load_dttm
+       timezone('UTC', max(greatest(order_load_dttm, craftsman_load_dttm, customer_load_dttm, product_load_dttm)))
+           AS load_dttm
 FROM star

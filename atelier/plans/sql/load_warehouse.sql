@@ -100,7 +100,7 @@ fact_merged AS (
 )
 SELECT f.order_id, c.customer_name, c.customer_email, k.craftsman_name, k.craftsman_email,
        p.product_name, p.product_description, p.product_price, p.product_type,
-       f.order_created_date, f.order_completion_date, f.order_status, f.load_dttm
+       f.order_created_date, f.order_completion_date, f.order_status, timezone('UTC', f.load_dttm) AS load_dttm
 FROM fact_merged f
 LEFT JOIN d_customer_merged c ON c.customer_id = f.customer_id
 LEFT JOIN d_craftsman_merged k ON k.craftsman_id = f.craftsman_id

@@ -34,4 +34,4 @@ d_craftsman_merged AS (
     FROM d_craftsman_win w
     WHERE NOT EXISTS (SELECT 1 FROM d_craftsman t WHERE t.craftsman_name = w.craftsman_name AND t.craftsman_email = w.craftsman_email)
 )
-SELECT * FROM d_craftsman_merged
+SELECT * REPLACE (timezone('UTC', load_dttm) AS load_dttm) FROM d_craftsman_merged

@@ -34,4 +34,4 @@ d_product_merged AS (
     FROM d_product_win w
     WHERE NOT EXISTS (SELECT 1 FROM d_product t WHERE t.product_name = w.product_name AND t.product_description = w.product_description AND t.product_price = w.product_price)
 )
-SELECT * FROM d_product_merged
+SELECT * REPLACE (timezone('UTC', load_dttm) AS load_dttm) FROM d_product_merged

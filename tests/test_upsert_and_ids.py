@@ -93,9 +93,12 @@ def test_ids_do_not_depend_on_partitioning(spark):
     )
     results = []
     for parts in (1, 3, 8):
-        out = assign_ids(keys.repartition(parts), ["key"], "sid", base=100, num_partitions=parts)
+        out = assign_ids(keys.repartition(parts), ["key"], "sid", base=100, num_partitions=parts,
+                         single_task_limit=0)
         results.append(sorted((r["key"], r["sid"]) for r in out.collect()))
-    assert results[0] == results[1] == results[2]
+    small = assign_ids(keys.repartition(5), ["key"], "sid", base=100)
+    results.append(sorted((r["key"], r["sid"]) for r in small.collect()))
+    assert results[0] == results[1] == results[2] == results[3]
     ordered = [sid for _, sid in results[0]]
     assert ordered == list(range(101, 601))
 
