@@ -35,20 +35,24 @@ def read_watermark(log: DataFrame) -> int:
     return utc_micros(WATERMARK_FLOOR) if newest is None else newest
 
 
+def changed_ids(dim: DataFrame, id_col: str, watermark: int) -> DataFrame:
+    """Ids of dimension rows written after the watermark (the filter reaches the scan)."""
+    return dim.where(F.col("load_dttm") > ts_lit(watermark)).select(id_col).distinct()
+
+
 def changed_orders(
     fact: DataFrame, craftsman: DataFrame, customer: DataFrame, product: DataFrame, watermark: int
 ) -> DataFrame:
     """Star-join rows with any stamp strictly newer than the watermark, with one flag per stamp."""
     w = ts_lit(watermark)
 
-    def changed_ids(dim: DataFrame, id_col: str, flag: str) -> DataFrame:
-        ids = dim.where(F.col("load_dttm") > w).select(id_col).distinct().withColumn(flag, F.lit(True))
-        return broadcast_if_small(ids)[0]
+    def flagged_ids(dim: DataFrame, id_col: str, flag: str) -> DataFrame:
+        return broadcast_if_small(changed_ids(dim, id_col, watermark).withColumn(flag, F.lit(True)))[0]
 
     candidates, small = broadcast_if_small(
-        fact.join(changed_ids(craftsman, "craftsman_id", "_k"), "craftsman_id", "left")
-        .join(changed_ids(customer, "customer_id", "_c"), "customer_id", "left")
-        .join(changed_ids(product, "product_id", "_p"), "product_id", "left")
+        fact.join(flagged_ids(craftsman, "craftsman_id", "_k"), "craftsman_id", "left")
+        .join(flagged_ids(customer, "customer_id", "_c"), "customer_id", "left")
+        .join(flagged_ids(product, "product_id", "_p"), "product_id", "left")
         .where(
             (F.col("load_dttm") > w) | F.col("_k").isNotNull() | F.col("_c").isNotNull() | F.col("_p").isNotNull()
         )

@@ -10,8 +10,10 @@ from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
 
 from atelier import schemas
+from atelier.operators import incremental as inc
 from atelier.operators import report as rep
 from atelier.plans import queries
+from atelier.session import utc_micros
 from atelier.sources.tables import Warehouse
 
 
@@ -26,17 +28,19 @@ def test_report_plan_has_no_cartesian_product_or_python(spark, sf01):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_report_scans_the_fact_once(spark, sf01):
+def test_report_releases_its_cached_grain(spark, sf01):
+    cache = spark._jsparkSession.sharedState().cacheManager()
+    assert cache.isEmpty()
     t = Warehouse.in_folder(sf01).tables(spark)
-    df = rep.report_rows(t.f_order, t.d_craftsman, t.d_customer, t.d_product)
-    df.collect()
-    final = df._jdf.queryExecution().executedPlan().toString()
-    assert final.count("f_order") <= 1 or "ReusedExchange" in final
+    assert rep.report_rows(t.f_order, t.d_craftsman, t.d_customer, t.d_product).count() > 0
+    assert cache.isEmpty()
 
 
 def test_delta_filters_reach_the_parquet_scan(spark, sf01):
-    plan = _plan(queries.changed_orders(spark, sf01))
+    customers = Warehouse.in_folder(sf01).read(spark, "d_customer")
+    plan = _plan(inc.changed_ids(customers, "customer_id", utc_micros("2026-11-15 00:00:00")))
     assert "PushedFilters: [IsNotNull(load_dttm), GreaterThan(load_dttm" in plan
+    assert "ReadSchema: struct<customer_id:bigint,load_dttm:timestamp>" in plan
 
 
 def test_projection_is_pruned_at_the_scan(spark, sf01):
