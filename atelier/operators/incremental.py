@@ -47,7 +47,8 @@ def changed_orders(
     w = ts_lit(watermark)
 
     def flagged_ids(dim: DataFrame, id_col: str, flag: str) -> DataFrame:
-        return broadcast_if_small(changed_ids(dim, id_col, watermark).withColumn(flag, F.lit(True)))[0]
+        ids = changed_ids(dim, id_col, watermark).withColumn(flag, F.lit(True))
+        return broadcast_if_small(ids, materialize=False)[0]
 
     candidates, small = broadcast_if_small(
         fact.join(flagged_ids(craftsman, "craftsman_id", "_k"), "craftsman_id", "left")

@@ -40,9 +40,7 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 
 
 def _hadoop_path(path: str):
-    spark = SparkSession.getActiveSession()
-    if spark is None:
-        raise RuntimeError("no active Spark session")
+    spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -75,15 +73,19 @@ def stage(df: DataFrame, name: str = "stage") -> DataFrame:
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
-    """Stage a derived set, count it, and mark it for broadcast only under ``limit`` rows.
+def broadcast_if_small(
+    df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, materialize: bool = True
+) -> tuple[DataFrame, bool]:
+    """Count a derived set and mark it for broadcast only under ``limit`` rows.
 
     Above the limit the plan falls back to a shuffled join, so what is broadcast
-    always has a checked size.
+    always has a checked size.  With ``materialize`` the set is staged first, so a
+    costly plan is not computed again by the join; a cheap one (a filtered scan)
+    is simply recomputed.
     """
-    staged = stage(df, "broadcast_candidate")
-    small = staged.count() <= limit
-    return (F.broadcast(staged) if small else staged), small
+    checked = stage(df, "broadcast_candidate") if materialize else df
+    small = checked.count() <= limit
+    return (F.broadcast(checked) if small else checked), small
 
 
 def utc_micros(value: str | _dt.datetime) -> int:
