@@ -11,10 +11,13 @@ When a batch holds several attribute tuples for one key, the greatest tuple wins
 NULL lowest, so the result does not depend on the order rows arrive in.
 
 Plan shape: the batch is first reduced to one winner per key (partial
-aggregation, so a key repeated a million times costs one row per map task).  The
-target is then left-joined to the winners, and the winners are anti-joined to the
-target's key columns to find new keys.  Only the new keys go through id
-assignment; the target is never collected or funnelled through one task.
+aggregation, so a key repeated a million times costs one row per map task) and
+staged.  The target is then left-joined to the winners, and the winners are
+anti-joined to the target's key columns to find new keys.  When the winners are
+under the broadcast bound (a counted size), both joins broadcast them, so the
+target is streamed once without a shuffle; otherwise both sides shuffle on the
+keys.  Only the new keys go through id assignment; the target is never collected
+or funnelled through one task.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from pyspark.sql import functions as F
 
 from atelier.functions import columns as C
 from atelier.operators.keys import assign_ids
-from atelier.session import max_long, ts_lit
+from atelier.session import broadcast_if_small, max_long, ts_lit
 
 _HIT = "_upsert_hit"
 
@@ -61,10 +64,10 @@ def upsert(
     if touch not in ("always", "changed"):
         raise ValueError("touch must be 'always' or 'changed'")
     # A batch row with a NULL key part could never be matched again; it is not inserted.
-    winners = pick_winners(batch.where(C.all_not_null(keys)), keys, updates)
+    winners, small = broadcast_if_small(pick_winners(batch.where(C.all_not_null(keys)), keys, updates))
     stamp = ts_lit(batch_micros)
     incoming = winners.select(*keys, *[F.col(c).alias(_new(c)) for c in updates]).withColumn(_HIT, F.lit(True))
-    joined = target.join(incoming, keys, "left")
+    joined = target.join(F.broadcast(incoming) if small else incoming, keys, "left")
     hit = F.col(_HIT).isNotNull()
 
     take_new = hit
@@ -90,7 +93,12 @@ def upsert(
         return F.col(c)
 
     updated = joined.select(*[output(c) for c in target.columns])
-    new_keys = winners.join(target.select(*keys), keys, "left_anti")
+    if small:
+        # The target streams past the broadcast batch; only its matched keys come back.
+        matched = target.select(*keys).join(F.broadcast(winners.select(*keys)), keys, "left_semi")
+        new_keys = winners.join(matched, keys, "left_anti")
+    else:
+        new_keys = winners.join(target.select(*keys), keys, "left_anti")
     new_rows = assign_ids(new_keys, keys, id_col, base=max_long(target, id_col)).withColumn(stamp_col, stamp)
     return updated.unionByName(new_rows.select(*target.columns))
 
