@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as _dt
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -88,8 +89,12 @@ def customers_per_craftsman(detail: DataFrame) -> DataFrame:
 
 
 def late_order_months(fact: DataFrame, watermark: int) -> DataFrame:
-    """Orders stamped after the watermark but created before its month, per creation month."""
-    month_start = F.trunc(F.to_date(ts_lit(watermark)), "month")
+    """Orders stamped after the watermark but created before its month, per creation month.
+
+    The watermark's month is taken in UTC, whatever the session time zone.
+    """
+    day = (_dt.datetime(1970, 1, 1) + _dt.timedelta(microseconds=watermark)).date()
+    month_start = F.lit(day.replace(day=1))
     late = fact.where((F.col("load_dttm") > ts_lit(watermark)) & (F.col("order_created_date") < month_start))
     return late.groupBy(C.report_period("order_created_date").alias("report_period")).agg(
         F.count(F.lit(1)).alias("late_orders"), F.countDistinct("customer_id").alias("customers")
