@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from atelier import schemas
+from atelier.session import scratch_scope, stage
 from atelier.operators.consolidate import canonical_rejects, dimension_rows, loadable, union_sources
 from atelier.operators.upsert import upsert
 from atelier.sources.schema_check import require_declared_schemas
@@ -136,7 +137,7 @@ def load_batch(
 
 def stage_batch(spark: SparkSession, feeds: Feeds, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Consolidate the feeds once into a staging table; returns (loadable, rejects)."""
-    staged = write_table(union_sources(feeds), f"{out_dir}/_staging_canonical")
+    staged = stage(union_sources(feeds), "canonical_batch")
     rejects = write_table(canonical_rejects(staged), f"{out_dir}/canonical_rejects")
     return loadable(staged), rejects
 
@@ -151,8 +152,9 @@ def load_warehouse(
     touch: str = "always",
 ) -> Warehouse:
     """Consolidate the feeds and upsert them into the warehouse at ``source``."""
-    batch, _ = stage_batch(spark, feeds, out_dir)
-    return load_batch(spark, batch, source, out_dir, batch_micros, stop_after=stop_after, touch=touch)
+    with scratch_scope():
+        batch, _ = stage_batch(spark, feeds, out_dir)
+        return load_batch(spark, batch, source, out_dir, batch_micros, stop_after=stop_after, touch=touch)
 
 
 def warehouse_view(frames: WarehouseFrames) -> DataFrame:

@@ -20,7 +20,7 @@ from atelier import schemas
 from atelier.operators import incremental as inc
 from atelier.operators import report as rep
 from atelier.operators.keys import assign_ids
-from atelier.session import broadcast_if_small, max_micros, stage
+from atelier.session import broadcast_if_small, max_micros, scratch_scope, stage
 from atelier.sources.tables import (
     Warehouse,
     WarehouseFrames,
@@ -51,6 +51,11 @@ def report_candidates_all(frames: WarehouseFrames) -> DataFrame:
 
 def build_customer_report(spark: SparkSession, warehouse: Warehouse, out_dir: str) -> ReportOutput:
     """Write the full report and its quarantine (rows breaking the column contract)."""
+    with scratch_scope():
+        return _build_customer_report(spark, warehouse, out_dir)
+
+
+def _build_customer_report(spark: SparkSession, warehouse: Warehouse, out_dir: str) -> ReportOutput:
     frames = warehouse.tables(spark)
     # The candidates are staged once for both outputs (report-sized, far below the fact).
     candidates = report_candidates_all(frames)
@@ -92,6 +97,11 @@ def refresh_customer_report(
     With ``append_log=False`` the caller appends the returned next watermark itself,
     after recording whatever else must be committed with the report.
     """
+    with scratch_scope():
+        return _refresh(spark, warehouse, report_path, log_path, out_report_path, stop_before_log, append_log)
+
+
+def _refresh(spark, warehouse, report_path, log_path, out_report_path, stop_before_log, append_log):
     refuse_same_location([report_path, log_path], [out_report_path])
     frames = warehouse.tables(spark)
     watermark = inc.read_watermark(read_log(spark, log_path))

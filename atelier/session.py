@@ -9,8 +9,10 @@ one machine is not visible to the others.
 
 from __future__ import annotations
 
+import contextlib
 import datetime as _dt
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,15 +59,55 @@ def is_file(path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
 
 
+_scopes = threading.local()
+
+
+@contextlib.contextmanager
+def scratch_scope():
+    """Remove, on leaving, the staging folders that ``stage`` made inside the scope.
+
+    Jobs whose results are written to their own output locations run inside a
+    scope, so their intermediate tables do not pile up in the checkpoint folder.
+    Only folders this process created in the same scope are removed; a job that
+    fails leaves them for inspection.
+    """
+    stack = getattr(_scopes, "stack", None)
+    if stack is None:
+        stack = _scopes.stack = []
+    made: list[str] = []
+    stack.append(made)
+    try:
+        yield made
+    except BaseException:
+        stack.pop()
+        raise
+    stack.pop()
+    for path in made:
+        delete_own_folder(path)
+
+
+def delete_own_folder(path: str) -> None:
+    """Delete a folder this library created under the checkpoint root (and nothing else)."""
+    root = checkpoint_root(SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()).rstrip("/")
+    if not path.startswith(root + "/"):
+        raise ValueError(f"refusing to delete a folder outside the checkpoint root: {path}")
+    hpath, fs = _hadoop_path(path)
+    fs.delete(hpath, True)
+
+
 def stage(df: DataFrame, name: str = "stage") -> DataFrame:
     """Materialise a DataFrame as a Parquet table in the shared checkpoint folder; read it back.
 
     This cuts the lineage like ``checkpoint()`` but computes the plan once (an
     unpersisted reliable checkpoint recomputes it to write), stores it columnar,
-    and survives the loss of any executor.
+    and survives the loss of any executor.  Inside a ``scratch_scope`` the folder
+    is removed when the scope ends.
     """
     path = fresh_dir(df.sparkSession, name)
     df.write.parquet(path)
+    stack = getattr(_scopes, "stack", None)
+    if stack:
+        stack[-1].append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
