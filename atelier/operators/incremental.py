@@ -8,10 +8,10 @@ favourite craftsman span all of a customer's months and the median cannot be
 maintained from stored totals.
 
 Plan shape of the delta: each table is filtered on its own stamp (pushed down to
-the Parquet scan), the sets of changed dimension ids are staged and counted, and
-broadcast to the fact scan when under a fixed row bound (a shuffled join beyond
-it), and only the surviving fact rows are star-joined -- with the delta itself
-broadcast when it is small.  Filtering the full star join instead would shuffle
+the Parquet scan), the sets of changed dimension ids are counted and broadcast to
+the fact scan when under a fixed row bound (a shuffled join beyond it), and only
+the surviving fact rows are star-joined -- against dimensions first cut down to
+the delta's ids when the delta is small.  Filtering the full star join instead would shuffle
 the whole fact to evaluate an OR across four tables.
 """
 
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from atelier import schemas
 from atelier.operators.keys import assign_ids
-from atelier.operators.report import STAR_COLUMNS, star_join
+from atelier.operators.report import star_join
 from atelier.session import broadcast_if_small, max_long, max_micros, stage, ts_lit, utc_micros
 
 WATERMARK_FLOOR = "1900-01-01 00:00:00"
@@ -65,12 +65,21 @@ def changed_orders(
 
 
 def _small_star(candidates: DataFrame, craftsman: DataFrame, customer: DataFrame, product: DataFrame, w):
-    """Star join of a small, broadcast delta: each dimension streams past it unshuffled."""
-    f = candidates.withColumnRenamed("load_dttm", "order_load_dttm")
-    step = F.broadcast(f).join(craftsman.withColumnRenamed("load_dttm", "craftsman_load_dttm"), "craftsman_id")
-    step = F.broadcast(step).join(customer.withColumnRenamed("load_dttm", "customer_load_dttm"), "customer_id")
-    step = F.broadcast(step).join(product.withColumnRenamed("load_dttm", "product_load_dttm"), "product_id")
-    return _flagged(step.select(*STAR_COLUMNS), w)
+    """Star join of a small delta: each dimension is first cut down to the delta's ids.
+
+    Only the id sets are broadcast (narrow, and no larger than the checked delta),
+    so every dimension streams past them without a shuffle; the joins that remain
+    are between small sets.
+    """
+
+    def used(dim: DataFrame, id_col: str) -> DataFrame:
+        return dim.join(F.broadcast(candidates.select(id_col).distinct()), id_col, "left_semi")
+
+    return _flagged(
+        star_join(candidates, used(craftsman, "craftsman_id"), used(customer, "customer_id"),
+                  used(product, "product_id")),
+        w,
+    )
 
 
 def _flagged(star: DataFrame, w) -> DataFrame:

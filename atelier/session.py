@@ -95,6 +95,21 @@ def delete_own_folder(path: str) -> None:
     fs.delete(hpath, True)
 
 
+def _stage_path(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    stack = getattr(_scopes, "stack", None)
+    if stack:
+        stack[-1].append(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
+
+
+def stored_bytes(path: str) -> int:
+    """Bytes a written table occupies on its file system."""
+    hpath, fs = _hadoop_path(path)
+    return int(fs.getContentSummary(hpath).getLength())
+
+
 def stage(df: DataFrame, name: str = "stage") -> DataFrame:
     """Materialise a DataFrame as a Parquet table in the shared checkpoint folder; read it back.
 
@@ -111,22 +126,31 @@ def stage(df: DataFrame, name: str = "stage") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-# Largest keyed set broadcast to every task: 2M rows of ids is tens of megabytes.
+# Largest set broadcast to every task: at most 2M rows, and for a staged set at most
+# 16 MB of Parquet (a few times that in memory).  Unstaged sets must be narrow
+# (a column or two of ids), where 2M rows is tens of megabytes.
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 16 * 1024 * 1024
 
 
 def broadcast_if_small(
     df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, materialize: bool = True
 ) -> tuple[DataFrame, bool]:
-    """Count a derived set and mark it for broadcast only under ``limit`` rows.
-
-    Above the limit the plan falls back to a shuffled join, so what is broadcast
-    always has a checked size.  With ``materialize`` the set is staged first, so a
-    costly plan is not computed again by the join; a cheap one (a filtered scan)
-    is simply recomputed.
+    """Measure a derived set and mark it for broadcast only when it is small.
+
+    A staged set (``materialize``) must be under ``limit`` rows and
+    ``BROADCAST_BYTE_LIMIT`` bytes on disk; an unstaged one, which callers keep to
+    a few narrow columns, under ``limit`` rows.  Above the bounds the plan falls
+    back to a shuffled join, so what is broadcast always has a checked size.
+    Staging keeps a costly plan from being computed again by the join; a cheap one
+    (a filtered scan) is simply recomputed.
     """
-    checked = stage(df, "broadcast_candidate") if materialize else df
-    small = checked.count() <= limit
+    if materialize:
+        checked, path = _stage_path(df, "broadcast_candidate")
+        small = stored_bytes(path) <= BROADCAST_BYTE_LIMIT and checked.count() <= limit
+    else:
+        checked = df
+        small = checked.count() <= limit
     return (F.broadcast(checked) if small else checked), small
 
 
