@@ -2,13 +2,8 @@
 
 A node is one customer id in one source table; all of its rows belong to it.  Two
 nodes link when any of their rows share an email key (trimmed, lower-cased).
-Persons are the connected components of that graph, found by min-label
-propagation on the node-email bipartite graph: every node starts with its smallest
-email key, then labels alternate through emails and nodes, each taking the minimum
-of its neighbours, until no label changes.  Each round is two joins and two
-partially aggregated group-bys; a hot email shared by many nodes is just a large
-group.  Labels are staged in the shared checkpoint folder every round, so the lineage
-stays one round deep.
+Persons are the connected components of the graph that joins every node to its email
+keys; email keys order before nodes in it, so a component is named by its smallest one.
 """
 
 from __future__ import annotations
@@ -18,9 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from atelier.session import stage
-
-MAX_ROUNDS = 100
+from atelier.operators.components import connected_components
 
 
 def email_key(email) -> F.Column:
@@ -44,22 +37,18 @@ def _node_key() -> F.Column:
     )
 
 
-def connected_customers(rows: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_customers(rows: DataFrame) -> DataFrame:
     """One row per node with its component's smallest email key and the component size."""
     keyed = rows.withColumn("node", _node_key())
     nodes = keyed.select("node", "source_table", "customer_id").distinct()
-    edges = stage(keyed.where(F.col("key").isNotNull()).select("node", "key").distinct(), "identity_edges")
-    labels = stage(edges.groupBy("node").agg(F.min("key").alias("label")), "identity_labels")
-    for _ in range(max_rounds):
-        by_email = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("label"))
-        fresh = stage(edges.join(by_email, "key").groupBy("node").agg(F.min("label").alias("label")),
-                      "identity_labels")
-        moved = fresh.join(labels.withColumnRenamed("label", "_old"), "node").where(F.col("label") < F.col("_old"))
-        labels = fresh
-        if moved.isEmpty():
-            break
-    else:
-        raise RuntimeError(f"customer clusters did not converge in {max_rounds} rounds")
+    links = keyed.where(F.col("key").isNotNull()).select(
+        F.concat(F.lit("a"), "key").alias("a"), F.concat(F.lit("b"), "node").alias("b")
+    )
+    labels = (
+        connected_components(links)
+        .where(F.col("node").startswith("b"))
+        .select(F.expr("substring(node, 2)").alias("node"), F.expr("substring(component, 2)").alias("label"))
+    )
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     labelled = labels.join(sizes, "label").select("node", F.col("label").alias("cluster_key"), "cluster_size")
     return nodes.join(labelled, "node", "left").select(

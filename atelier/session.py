@@ -95,7 +95,8 @@ def delete_own_folder(path: str) -> None:
     fs.delete(hpath, True)
 
 
-def _stage_path(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+def stage_with_path(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """``stage``, with the folder written, for callers that drop it once it is replaced."""
     path = fresh_dir(df.sparkSession, name)
     df.write.parquet(path)
     stack = getattr(_scopes, "stack", None)
@@ -118,12 +119,7 @@ def stage(df: DataFrame, name: str = "stage") -> DataFrame:
     and survives the loss of any executor.  Inside a ``scratch_scope`` the folder
     is removed when the scope ends.
     """
-    path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    stack = getattr(_scopes, "stack", None)
-    if stack:
-        stack[-1].append(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return stage_with_path(df, name)[0]
 
 
 # Largest set broadcast to every task: at most 2M rows, and for a staged set at most
@@ -146,7 +142,7 @@ def broadcast_if_small(
     (a filtered scan) is simply recomputed.
     """
     if materialize:
-        checked, path = _stage_path(df, "broadcast_candidate")
+        checked, path = stage_with_path(df, "broadcast_candidate")
         small = stored_bytes(path) <= BROADCAST_BYTE_LIMIT and checked.count() <= limit
     else:
         checked = df
