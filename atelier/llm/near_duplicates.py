@@ -13,6 +13,7 @@ bucket about three times in a million, and more similar ones less often.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +27,8 @@ from atelier.session import stage
 
 BANDS = 24
 BAND_ROWS = 4
-_CHUNK = 2048
+SKETCH_BITS = 2048
+_BLOCK = 1 << 18
 
 
 def _scatter(items: np.ndarray) -> np.ndarray:
@@ -45,13 +47,17 @@ def _reorder(places: np.ndarray) -> np.ndarray:
     return places
 
 
+def circulant_values(items: np.ndarray, size: int) -> np.ndarray:
+    """What each of ``size`` shifts of the second permutation makes of each item (shifts x items)."""
+    return _reorder(_scatter(items) + np.arange(size, dtype=np.uint32)[:, None])
+
+
 def circulant_minhash(items: np.ndarray, size: int) -> np.ndarray:
     """``size`` MinHash values of a set of 64-bit hashes, from one permutation shifted ``size`` times."""
     lowest = np.full(size, 0xFFFFFFFF, np.uint32)
-    shifts = np.arange(size, dtype=np.uint32)[:, None]
-    places = _scatter(items)
-    for start in range(0, len(places), _CHUNK):
-        np.minimum(lowest, _reorder(places[start : start + _CHUNK] + shifts).min(axis=1), out=lowest)
+    step = max(1, _BLOCK // size)
+    for start in range(0, len(items), step):
+        np.minimum(lowest, circulant_values(items[start : start + step], size).min(axis=1), out=lowest)
     return lowest
 
 
@@ -95,6 +101,22 @@ def _shingle_sets(shingle_words: int):
     return sets
 
 
+def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One bit of each of ``SKETCH_BITS`` MinHash values, packed into whole numbers."""
+    for batch in batches:
+        bits = [
+            np.packbits((circulant_minhash(items.view(np.uint64), SKETCH_BITS) & 1).astype(np.uint8)).view(np.int64)
+            for items in text.byte_views(batch.column(1))
+        ]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits, pa.list_(pa.int64()))], ["node", "bits"])
+
+
+def _most_different_bits(percent: int) -> int:
+    """Bits in which two sketches differ at this similarity, plus four standard deviations."""
+    share = (1 - percent / 100) / 2
+    return math.ceil(SKETCH_BITS * share + 4 * math.sqrt(SKETCH_BITS * share * (1 - share)))
+
+
 def _alike(percent: int):
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -144,7 +166,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
             f"100 * least({a}.n_shingles, {b}.n_shingles) >= {percent} * greatest({a}.n_shingles, {b}.n_shingles)"
         )
 
-    groups = linked_groups(buckets, confirm, sizes_allow)
+    def sketch(open_nodes: DataFrame) -> DataFrame:
+        items = sets.join(open_nodes, "node", "left_semi").dropDuplicates(["node"])
+        bits = items.mapInArrow(_sketches, "node long, bits array<long>")
+        return bits.join(nodes.select("node", "bands").dropDuplicates(["node"]), "node")
+
+    def close(a: str, b: str) -> F.Column:
+        different = [f"bit_count({a}.bits[{i}] ^ {b}.bits[{i}])" for i in range(SKETCH_BITS // 64)]
+        first_shared = F.expr(f"array_min(array_intersect({a}.bands, {b}.bands)) = {a}.key")
+        return (F.expr(" + ".join(different)) <= _most_different_bits(percent)) & first_shared
+
+    groups = linked_groups(buckets, confirm, sizes_allow, sketch, close)
     named = firsts.join(groups, "node", "left").select("content", F.coalesce("component", "node").alias("component_id"))
     linked = linkable.join(named, "content").select("doc_id", "n_shingles", "component_id")
     alone = signed.where("n_shingles = 0 OR doc_id IS NULL").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))

@@ -5,8 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from atelier.llm.decontamination import find_test_items
+from atelier.llm.fingerprints import fingerprint_neighbours
+from atelier.llm.html import extract_main_text
+from atelier.llm.language import identify_languages, learn_languages
+from atelier.llm.line_dedup import drop_repeated_lines
 from atelier.llm.mixing import mix_sources
 from atelier.llm.near_duplicates import near_duplicates
+from atelier.llm.quality import learn_quality, score_quality
 from atelier.llm.sharding import balanced_shards
 
 
@@ -14,6 +20,31 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _remainder(divisor: int):
+    """A fixed, even split of documents by the CRC-32 of their id."""
+    return F.crc32(F.col("doc_id").cast("string")) % divisor
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier one, exactly or nearly."""
+    return drop_repeated_lines(_table(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance to be of good quality; a fifth is held out from learning."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    held_out = _remainder(5) == 0
+    model = learn_quality(docs, labels.where(~held_out))
+    return score_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, and how near it is to an edited form and to the next document."""
+    return fingerprint_neighbours(_table(spark, data_dir, "documents"))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 80% of their two-word shingles."""
     return near_duplicates(_table(spark, data_dir, "documents"), shingle_words=2, percent=80)
@@ -24,6 +55,24 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(_table(spark, data_dir, "documents"))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(_table(spark, data_dir, "pages"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language; a third is held out from learning."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = _remainder(3) == 1
+    model = learn_languages(docs.where(~held_out))
+    return identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the items they hold."""
+    return find_test_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """24 shards of nearly equal bytes that keep equal texts together."""
     return balanced_shards(_table(spark, data_dir, "documents"), 24).select(

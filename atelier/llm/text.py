@@ -110,6 +110,13 @@ def shingle_set(words: np.ndarray, size: int) -> np.ndarray:
     return np.unique(shingle_sequence(words, size))
 
 
+def lower_case(data: np.ndarray) -> np.ndarray:
+    """The text in lower case, other letters than A-Z included."""
+    if not len(data) or data.max() < 128:
+        return data
+    return np.frombuffer(data.tobytes().decode("utf-8", "replace").lower().encode(), np.uint8)
+
+
 def byte_views(column: pa.Array) -> Iterator[np.ndarray]:
     """The UTF-8 bytes of each text of an Arrow column, without copying; none for a null."""
     column = pc.fill_null(column, "" if not pa.types.is_binary(column.type) else b"").cast(pa.large_binary())
