@@ -13,6 +13,7 @@ from atelier.llm.line_dedup import drop_repeated_lines
 from atelier.llm.mixing import mix_sources
 from atelier.llm.near_duplicates import near_duplicates
 from atelier.llm.quality import learn_quality, score_quality
+from atelier.llm.repeated_passages import drop_repeated_passages
 from atelier.llm.sharding import balanced_shards
 
 
@@ -45,6 +46,11 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return fingerprint_neighbours(_table(spark, data_dir, "documents"))
 
 
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 400-byte strings that occur more than once."""
+    return drop_repeated_passages(_table(spark, data_dir, "documents"), length=400).drop("kept")
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 80% of their two-word shingles."""
     return near_duplicates(_table(spark, data_dir, "documents"), shingle_words=2, percent=80)

@@ -56,6 +56,11 @@ def _power_table(base: int, size: int) -> np.ndarray:
     return table[:size]
 
 
+def powers(size: int, inverse: bool = False) -> np.ndarray:
+    """The first powers of the hashes' base, or of its inverse, modulo 2^64."""
+    return _power_table(_BASE_INVERSE if inverse else _BASE, size)
+
+
 def _next_space(data: np.ndarray, start: int) -> int:
     """Position of the first white space at or after ``start``, or the end."""
     while start < len(data):
