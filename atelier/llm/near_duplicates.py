@@ -27,7 +27,7 @@ from atelier.session import stage
 
 BANDS = 24
 BAND_ROWS = 4
-SKETCH_BITS = 2048
+SKETCH_BITS = 4096
 _BLOCK = 1 << 18
 
 
