@@ -3,9 +3,11 @@
 Lines are compared in lower case without surrounding blanks.  The SimHash of a line has in each
 of its 64 bits the majority of its words' hashes, so lines that differ in few words differ in
 few bits.  The bits are cut into five blocks; two lines that differ in at most three bits agree
-in at least two blocks, and each pair of blocks, with the rough number of words, is a bucket.
+in at least two blocks, and each pair of blocks, with the rough length, is a bucket.
 Lines that meet in a bucket are linked if their edit similarity is high enough, and of each
-connected group the first occurrence in the corpus stays.
+connected group the first occurrence in the corpus stays.  One changed word moves about
+three bits of a line of 150 words, so near copies of long lines are found almost always, and
+those of lines of 50 words about every other time; exact repeats are always found.
 """
 
 from __future__ import annotations
@@ -32,20 +34,20 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _simhashes(lines: DataFrame) -> DataFrame:
-    """(node, words, simhash) of each distinct line.
+    """(node, size, simhash) of each distinct line.
 
     Words are counted before the shuffle, two bits to a sum.  Repeated lines count each time,
     which changes no majority.  Words of up to three letters, which most lines share, weigh a
     quarter of others; where a bit is tied, the line's own hash decides, so that short lines
     do not lean to zeros.
     """
-    words = lines.select("node", F.explode(F.split("line", " ")).alias("word")).where("word <> ''")
+    words = lines.select("node", F.octet_length("line").alias("size"), F.explode(F.split("line", " ")).alias("word")).where("word <> ''")
     weight = F.when(F.octet_length("word") > 3, 4).otherwise(1).cast("long")
-    hashed = words.select("node", F.xxhash64("word").alias("h"), weight.alias("w"))
+    hashed = words.select("node", "size", F.xxhash64("word").alias("h"), weight.alias("w"))
     sums = [
         F.sum(F.shiftrightunsigned("h", i).bitwiseAND(F.lit(_LANES)) * F.col("w")).alias(f"s{i}") for i in range(32)
     ]
-    counted = hashed.groupBy("node").agg(F.count(F.lit(1)).alias("words"), F.sum("w").alias("n"), *sums)
+    counted = hashed.groupBy("node").agg(F.max("size").alias("size"), F.sum("w").alias("n"), *sums)
 
     def majority(total: Column, bit: int) -> Column:
         own = F.shiftrightunsigned("node", bit).bitwiseAND(F.lit(1))
@@ -56,13 +58,13 @@ def _simhashes(lines: DataFrame) -> DataFrame:
     for i in range(32):
         low, high = F.col(f"s{i}").bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned(f"s{i}", 32)
         simhash = simhash.bitwiseOR(majority(low, i)).bitwiseOR(majority(high, i + 32))
-    return counted.select("node", "words", simhash.alias("simhash"))
+    return counted.select("node", "size", simhash.alias("simhash"))
 
 
 def _bucket_keys() -> Column:
     """A key for each pair of blocks, in the length classes that lines of similar length share."""
     values = [F.shiftrightunsigned("simhash", at).bitwiseAND(F.lit((1 << width) - 1)) for at, width in BLOCKS]
-    classes = [F.floor(F.log(1.5, F.col("words") * edge)) for edge in (0.87, 1.15)]
+    classes = [F.floor(F.log(1.5, F.col("size") * edge)) for edge in (0.87, 1.15)]
     return F.array_distinct(
         F.array(
             *[F.xxhash64(F.lit(a), F.lit(b), values[a], values[b], c) for a, b in combinations(range(5), 2) for c in classes]
@@ -80,7 +82,7 @@ def repeated_lines(docs: DataFrame, percent: int = 85, most_edits: int = 200) ->
     lines = _lines(docs.where("doc_id IS NOT NULL"))
     hashes = stage(_simhashes(lines), "line_hashes")
     buckets = stage(
-        shared_buckets(hashes.select("node", "words", "simhash", F.explode(_bucket_keys()).alias("key"))), "line_buckets"
+        shared_buckets(hashes.select("node", "simhash", F.explode(_bucket_keys()).alias("key"))), "line_buckets"
     )
     candidates = buckets.select("node").distinct()
     texts = stage(
