@@ -22,7 +22,7 @@ from atelier.session import stage
 
 # First bit and width of each block of the SimHash.
 BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
-MOST_BITS = 8
+MOST_BITS = 5
 _LANES = 0x0000000100000001
 
 
@@ -82,7 +82,7 @@ def repeated_lines(docs: DataFrame, percent: int = 85, most_edits: int = 200) ->
     lines = _lines(docs.where("doc_id IS NOT NULL"))
     hashes = stage(_simhashes(lines), "line_hashes")
     buckets = stage(
-        shared_buckets(hashes.select("node", "simhash", F.explode(_bucket_keys()).alias("key"))), "line_buckets"
+        shared_buckets(hashes.select("node", "size", "simhash", F.explode(_bucket_keys()).alias("key"))), "line_buckets"
     )
     candidates = buckets.select("node").distinct()
     texts = stage(
@@ -99,7 +99,10 @@ def repeated_lines(docs: DataFrame, percent: int = 85, most_edits: int = 200) ->
         return beside.where(near).where("levenshtein(left, right, allowed) >= 0").select("a", "b")
 
     def may_link(a: str, b: str) -> Column:
-        return F.bit_count(F.col(f"{a}.simhash").bitwiseXOR(F.col(f"{b}.simhash"))) <= MOST_BITS
+        different = F.bit_count(F.col(f"{a}.simhash").bitwiseXOR(F.col(f"{b}.simhash")))
+        shorter, longer = (f(F.col(f"{a}.size"), F.col(f"{b}.size")) for f in (F.least, F.greatest))
+        # In bytes, so a character of up to four of them may make up the whole difference.
+        return (different <= MOST_BITS) & (longer - shorter <= F.least(longer * (100 - percent) / 100, F.lit(most_edits)) * 4)
 
     groups = linked_groups(buckets, confirm, may_link)
     places = stage(
