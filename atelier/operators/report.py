@@ -18,7 +18,6 @@ counts; its buffer holds distinct lead times, which are bounded by the time span
 
 from __future__ import annotations
 
-from decimal import Decimal
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
@@ -267,14 +266,13 @@ def column_contract_violations(
 
 
 CRAFTSMAN_ATTRS = ["craftsman_name", "craftsman_address", "craftsman_birthday", "craftsman_email"]
-CRAFTSMAN_SHARE = Decimal("0.90")
 
 
 def craftsman_report(fact: DataFrame, craftsman: DataFrame, customer: DataFrame, product: DataFrame) -> DataFrame:
     """One row per craftsman and month of order creation, the seller-side twin of the report.
 
-    Orders are those of ``order_detail``.  The craftsman keeps 90% of the month's
-    spend and the platform 10%, each rounded once to cents; the average price, the
+    Orders are those of ``order_detail``.  The platform takes 10% of the month's
+    spend, rounded to cents, and the craftsman the rest; the average price, the
     median lead time, the favourite category (ties to the smallest, NULL last) and
     the status counts follow the customer report's rules.  Distinct customers are a
     two-level aggregation on (craftsman, month, customer), so the hot craftsman's
@@ -311,7 +309,7 @@ def craftsman_report(fact: DataFrame, craftsman: DataFrame, customer: DataFrame,
         .select(
             "craftsman_id",
             *CRAFTSMAN_ATTRS,
-            F.round(F.col("month_spend") * F.lit(CRAFTSMAN_SHARE), 2).cast("decimal(15,2)").alias("craftsman_money"),
+            (F.col("month_spend") - C.platform_income("month_spend")).cast("decimal(15,2)").alias("craftsman_money"),
             C.platform_income("month_spend").cast("decimal(15,2)").alias("platform_money"),
             "count_month_orders",
             "count_month_customers",

@@ -31,7 +31,7 @@ categories AS (
     FROM detail GROUP BY craftsman_id, report_period, product_type
 )
 SELECT m.craftsman_id, k.craftsman_name, k.craftsman_address, k.craftsman_birthday, k.craftsman_email,
-       CAST(((m.cents * 9 + 5) // 10) * 0.01 AS DECIMAL(15,2)) AS craftsman_money,
+       CAST((m.cents - (m.cents + 5) // 10) * 0.01 AS DECIMAL(15,2)) AS craftsman_money,
        CAST(((m.cents + 5) // 10) * 0.01 AS DECIMAL(15,2)) AS platform_money,
        CAST(m.n AS BIGINT) AS count_month_orders,
        CAST(m.customers AS BIGINT) AS count_month_customers,

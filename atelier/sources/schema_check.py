@@ -1,13 +1,17 @@
 """Checking raw feeds against their declared columns before a load.
 
-Found types come from each file's footer (no data is read for them); NULL counts
-and row counts come from one aggregation pass per table.
+Found types come from the footer of every file (no data is read for them), since a column
+that one file lacks would be read as NULL; NULL counts and row counts come from one
+aggregation pass per table.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from atelier import schemas
 from atelier.sources.tables import table_path
@@ -17,8 +21,11 @@ class FeedSchemaError(ValueError):
     """A declared feed column is missing or has another type."""
 
 
-def found_schema(spark: SparkSession, path: str):
-    return spark.read.parquet(path).schema
+def found_schemas(spark: SparkSession, path: str) -> list[T.StructType]:
+    """The schema of each file of a table; footers are read by several threads at a time."""
+    files = spark.read.parquet(path).inputFiles()
+    with ThreadPoolExecutor(16) as pool:
+        return list(pool.map(lambda file: spark.read.parquet(file).schema, files or [path]))
 
 
 PROFILE_SCHEMA = (
@@ -63,16 +70,17 @@ def schema_mismatches(spark: SparkSession, folder: str) -> list[str]:
     """Declared feed columns that are missing or of another type (footer metadata only)."""
     problems = []
     for table in schemas.FEED_TABLES:
-        found = {f.name: f.dataType for f in found_schema(spark, table_path(folder, table)).fields}
-        for field in schemas.FEED_SCHEMAS[table].fields:
-            if field.name not in found:
-                problems.append(f"{table}.{field.name} is missing")
-            elif found[field.name] != field.dataType:
-                problems.append(
-                    f"{table}.{field.name} is {found[field.name].simpleString()}, "
-                    f"declared {field.dataType.simpleString()}"
-                )
-    return problems
+        for schema in found_schemas(spark, table_path(folder, table)):
+            found = {f.name: f.dataType for f in schema.fields}
+            for field in schemas.FEED_SCHEMAS[table].fields:
+                if field.name not in found:
+                    problems.append(f"{table}.{field.name} is missing")
+                elif found[field.name] != field.dataType:
+                    problems.append(
+                        f"{table}.{field.name} is {found[field.name].simpleString()}, "
+                        f"declared {field.dataType.simpleString()}"
+                    )
+    return list(dict.fromkeys(problems))
 
 
 def require_declared_schemas(spark: SparkSession, folder: str) -> None:

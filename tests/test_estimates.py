@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from atelier.operators import identity
+from atelier.operators.components import connected_components
 from atelier.plans import queries
 from atelier.sources.tables import Warehouse, read_feeds
 
@@ -131,3 +132,11 @@ def test_forecast_covers_open_orders_with_positive_days(spark, sf01):
     assert forecast.count() > 0
     assert forecast.where(F.col("forecast_lead_time_days") <= 0).count() == 0
     assert forecast.select("order_id").distinct().count() == forecast.count()
+
+
+def test_long_chains_join_in_few_rounds(spark):
+    rounds = []
+    chain = spark.range(1000).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    got = connected_components(chain, rounds=rounds).groupBy("component").count().collect()
+    assert [tuple(r) for r in got] == [(0, 1001)]
+    assert rounds[0] <= 12

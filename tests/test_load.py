@@ -107,15 +107,21 @@ def test_completion_date_back_to_null_is_stored(spark, scratch):
     assert second.read(spark, "f_order").first()["order_completion_date"] is None
 
 
-def test_schema_drift_stops_the_load(spark, scratch, sf001):
-    folder = f"{scratch}/feeds"
-    shutil.copytree(sf001, folder)
-    bad = spark.read.parquet(f"{sf001}/craft_market_craftsmans.parquet").withColumn(
-        "craftsman_birthday", F.col("craftsman_birthday").cast("string")
-    )
-    target = f"{folder}/craft_market_craftsmans.parquet"
-    os.remove(target)
-    bad.coalesce(1).write.parquet(target)
+@pytest.mark.parametrize("change", ["another type", "missing in one file"])
+def test_schema_drift_stops_the_load(spark, scratch, sf001, change):
+    folder, altered = f"{scratch}/feeds", "craft_market_craftsmans"
+    os.mkdir(folder)
+    for table in schemas.FEED_TABLES:
+        if table != altered:
+            shutil.copyfile(f"{sf001}/{table}.parquet", f"{folder}/{table}.parquet")
+    good = spark.read.parquet(f"{sf001}/{altered}.parquet")
+    target = f"{folder}/{altered}.parquet"
+    if change == "another type":
+        good.withColumn("craftsman_birthday", F.col("craftsman_birthday").cast("string")).write.parquet(target)
+    else:
+        good.coalesce(1).write.parquet(target)
+        require_declared_schemas(spark, folder)
+        good.drop("craftsman_email").coalesce(1).write.mode("append").parquet(target)
     with pytest.raises(FeedSchemaError):
         require_declared_schemas(spark, folder)
 
