@@ -1,7 +1,7 @@
 """Removing repeated and nearly repeated lines from a corpus, with Spark functions only.
 
 Lines are compared in lower case without surrounding blanks.  The SimHash of a line has in each
-of its 64 bits the majority of its words' hashes, so lines that differ in few words differ in
+of its 64 bits the majority of its distinct words' hashes, so lines that differ in few words differ in
 few bits.  The bits are cut into five blocks; two lines that differ in at most three bits agree
 in at least two blocks, and each pair of blocks, with the rough length, is a bucket.
 Lines that meet in a bucket are linked if their edit similarity is high enough, and of each
@@ -36,18 +36,20 @@ def _lines(docs: DataFrame) -> DataFrame:
 def _simhashes(lines: DataFrame) -> DataFrame:
     """(node, size, simhash) of each distinct line.
 
-    Words are counted before the shuffle, two bits to a sum.  Repeated lines count each time,
-    which changes no majority.  Words of up to three letters, which most lines share, weigh a
-    quarter of others; where a bit is tied, the line's own hash decides, so that short lines
-    do not lean to zeros.
+    Words are counted before the shuffle, two bits to a sum.  Each occurrence of a line is
+    counted by itself, so that no counter runs over however common the line is, and each word of
+    a line once, so that the bars of a table row do not outweigh its cells.  Words of up to
+    three letters, which most lines share, weigh a quarter of others; where a bit is tied, the
+    line's own hash decides, so that short lines do not lean to zeros.
     """
-    words = lines.select("node", F.octet_length("line").alias("size"), F.explode(F.split("line", " ")).alias("word")).where("word <> ''")
+    place = ["doc_id", "line_no", "node"]
+    words = lines.select(*place, F.octet_length("line").alias("size"), F.explode(F.array_distinct(F.split("line", " "))).alias("word")).where("word <> ''")
     weight = F.when(F.octet_length("word") > 3, 4).otherwise(1).cast("long")
-    hashed = words.select("node", "size", F.xxhash64("word").alias("h"), weight.alias("w"))
+    hashed = words.select(*place, "size", F.xxhash64("word").alias("h"), weight.alias("w"))
     sums = [
         F.sum(F.shiftrightunsigned("h", i).bitwiseAND(F.lit(_LANES)) * F.col("w")).alias(f"s{i}") for i in range(32)
     ]
-    counted = hashed.groupBy("node").agg(F.max("size").alias("size"), F.sum("w").alias("n"), *sums)
+    counted = hashed.groupBy(*place).agg(F.max("size").alias("size"), F.sum("w").alias("n"), *sums)
 
     def majority(total: Column, bit: int) -> Column:
         own = F.shiftrightunsigned("node", bit).bitwiseAND(F.lit(1))
@@ -58,7 +60,7 @@ def _simhashes(lines: DataFrame) -> DataFrame:
     for i in range(32):
         low, high = F.col(f"s{i}").bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned(f"s{i}", 32)
         simhash = simhash.bitwiseOR(majority(low, i)).bitwiseOR(majority(high, i + 32))
-    return counted.select("node", "size", simhash.alias("simhash"))
+    return counted.select("node", "size", simhash.alias("simhash")).dropDuplicates(["node"])
 
 
 def _bucket_keys() -> Column:
@@ -104,7 +106,8 @@ def repeated_lines(docs: DataFrame, percent: int = 85, most_edits: int = 200) ->
         # In bytes, so a character of up to four of them may make up the whole difference.
         return (different <= MOST_BITS) & (longer - shorter <= F.least(longer * (100 - percent) / 100, F.lit(most_edits)) * 4)
 
-    groups = linked_groups(buckets, confirm, may_link)
+    # The SimHash leaves few pairs that are no links, so the final comparison may begin early.
+    groups = linked_groups(buckets, confirm, may_link, least_gain=50)
     places = stage(
         lines.select("node", "doc_id", "line_no")
         .join(groups.where("node <> component"), "node", "left")

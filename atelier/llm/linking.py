@@ -19,13 +19,15 @@ from pyspark.sql import functions as F
 from atelier.operators.components import connected_components
 from atelier.session import stage
 
-# Turns go on while they find at least one link for so many rows of open buckets.
-LEAST_GAIN = 1000
 
 def shared_buckets(members: DataFrame) -> DataFrame:
-    """The rows of ``members`` (key, node, ...) whose key holds several nodes."""
+    """The rows of ``members`` (key, node, ...) whose key holds several nodes.
+
+    Few keys are shared, so they are stored first: while their measured size allows it, Spark then
+    sends them to the rows instead of sorting all rows by key.
+    """
     ends = members.groupBy("key").agg(F.min("node").alias("_low"), F.max("node").alias("_high"))
-    return members.join(ends.where("_low < _high").select("key"), "key")
+    return members.join(stage(ends.where("_low < _high").select("key"), "shared_keys"), "key")
 
 
 def _merge(labels: DataFrame, links: DataFrame) -> DataFrame:
@@ -44,13 +46,15 @@ def linked_groups(
     may_link: Callable[[str, str], F.Column],
     sketch: Callable[[DataFrame], DataFrame] | None = None,
     close: Callable[[str, str], F.Column] = lambda a, b: F.lit(True),
+    least_gain: int = 1000,
 ) -> DataFrame:
     """(node, component) for every node of ``buckets``, the rows that ``shared_buckets`` keeps.
 
     ``confirm`` takes distinct pairs (a, b) and returns those that are links.  ``may_link`` is
     a cheap necessary condition on the other columns of two bucket rows, given their aliases.
     ``sketch`` adds columns to rows (node) for the final comparison, and ``close`` is the
-    condition on them that links meet.
+    condition on them that links meet.  Turns go on while they find at least one link for every
+    ``least_gain`` rows of open buckets; the number changes the work, not the groups.
     """
     labels = stage(buckets.select("node", F.col("node").alias("component")).distinct(), "groups")
     turn = 0
@@ -69,7 +73,7 @@ def linked_groups(
         if found:
             labels = _merge(labels, links)
         buckets = beside.select(*buckets.columns)
-        if found * LEAST_GAIN <= buckets.count():
+        if found * least_gain <= buckets.count():
             break
         turn += 1
     rows = buckets.join(labels, "node")
