@@ -28,6 +28,7 @@ from atelier.session import stage
 BANDS = 24
 BAND_ROWS = 4
 SKETCH_BITS = 4096
+FIRST_BITS = 1024
 _BLOCK = 1 << 18
 
 
@@ -111,10 +112,10 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits, pa.list_(pa.int64()))], ["node", "bits"])
 
 
-def _most_different_bits(percent: int) -> int:
-    """Bits in which two sketches differ at this similarity, plus four standard deviations."""
+def _most_different_bits(percent: int, bits: int) -> int:
+    """How many of so many sketch bits differ at this similarity, plus four standard deviations."""
     share = (1 - percent / 100) / 2
-    return math.ceil(SKETCH_BITS * share + 4 * math.sqrt(SKETCH_BITS * share * (1 - share)))
+    return math.ceil(bits * share + 4 * math.sqrt(bits * share * (1 - share)))
 
 
 def _alike(percent: int):
@@ -172,9 +173,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         return bits.join(nodes.select("node", "bands").dropDuplicates(["node"]), "node")
 
     def close(a: str, b: str) -> F.Column:
-        different = [f"bit_count({a}.bits[{i}] ^ {b}.bits[{i}])" for i in range(SKETCH_BITS // 64)]
-        first_shared = F.expr(f"array_min(array_intersect({a}.bands, {b}.bands)) = {a}.key")
-        return (F.expr(" + ".join(different)) <= _most_different_bits(percent)) & first_shared
+        # Most pairs fail on the first bits.  Only those are compared in generated code: with all of
+        # them it would be one method too long for the JVM to compile.
+        first = " + ".join(f"bit_count({a}.bits[{i}] ^ {b}.bits[{i}])" for i in range(FIRST_BITS // 64))
+        every = f"aggregate(zip_with({a}.bits, {b}.bits, (x, y) -> bit_count(x ^ y)), 0, (n, x) -> n + x)"
+        return F.expr(
+            f"{first} <= {_most_different_bits(percent, FIRST_BITS)}"
+            f" AND array_min(array_intersect({a}.bands, {b}.bands)) = {a}.key"
+            f" AND {every} <= {_most_different_bits(percent, SKETCH_BITS)}"
+        )
 
     groups = linked_groups(buckets, confirm, sizes_allow, sketch, close)
     named = firsts.join(groups, "node", "left").select("content", F.coalesce("component", "node").alias("component_id"))
