@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from atelier import schemas
 from atelier.operators.keys import assign_ids
 from atelier.operators.report import star_join
-from atelier.session import broadcast_if_small, max_long, max_micros, stage, ts_lit, utc_micros
+from atelier.session import BROADCAST_ROW_LIMIT, broadcast_if_small, max_long, max_micros, stage, ts_lit, utc_micros
 
 WATERMARK_FLOOR = "1900-01-01 00:00:00"
 STAMPS = ["order_load_dttm", "craftsman_load_dttm", "customer_load_dttm", "product_load_dttm"]
@@ -50,7 +50,7 @@ def changed_orders(
         ids = changed_ids(dim, id_col, watermark).withColumn(flag, F.lit(True))
         return broadcast_if_small(ids, materialize=False)[0]
 
-    candidates, small = broadcast_if_small(
+    candidates = (
         fact.join(flagged_ids(craftsman, "craftsman_id", "_k"), "craftsman_id", "left")
         .join(flagged_ids(customer, "customer_id", "_c"), "customer_id", "left")
         .join(flagged_ids(product, "product_id", "_p"), "product_id", "left")
@@ -59,9 +59,10 @@ def changed_orders(
         )
         .drop("_k", "_c", "_p")
     )
-    if small:
-        return _small_star(candidates, craftsman, customer, product, w)
-    return _flagged(star_join(candidates, craftsman, customer, product), w)
+    # The count reads only ids and stamps; a delta as large as the fact is never written out.
+    if candidates.count() > BROADCAST_ROW_LIMIT:
+        return _flagged(star_join(candidates, craftsman, customer, product), w)
+    return _small_star(stage(candidates, "changed_orders"), craftsman, customer, product, w)
 
 
 def _small_star(candidates: DataFrame, craftsman: DataFrame, customer: DataFrame, product: DataFrame, w):

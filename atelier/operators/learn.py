@@ -12,6 +12,8 @@ from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, St
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from atelier.session import stage
+
 HOLD_OUT_MODULUS = 5
 TEXT_FEATURES = 1 << 18
 
@@ -61,44 +63,67 @@ def _normal_status(status) -> F.Column:
     return F.regexp_replace(F.lower(F.trim(status)), "_", " ")
 
 
-def lead_time_forecast(detail: DataFrame) -> DataFrame:
-    """Forecast days to completion of each open order from completed orders.
+def lead_time_forecast(detail: DataFrame, as_of: F.Column) -> DataFrame:
+    """Forecast days from creation to completion of each open order from completed orders.
 
     A completed order (completed strictly after creation) contributes its lead time
     to four groups: craftsman and product, craftsman and product type, craftsman,
     and product type with calendar month.  An open order (created, in progress or in
-    delivery, spelled loosely, with no completion date) gets the mean of the most
-    specific group with at least five completed orders, shrunk toward the overall
-    mean by a prior of five orders; ``basis`` names the group used.
+    delivery, spelled loosely, with no completion date) has been open since its creation
+    until the date ``as_of``, so only completed orders that took at least as long tell
+    how it will go on.  The forecast is their mean in the most specific group with at
+    least five of them, shrunk toward the overall mean by a prior of five orders;
+    ``basis`` names the group used.  If no completed order took that long, the forecast
+    is one day more than the time passed, and the basis is ``age``.
     """
     month = F.month("order_created_date")
     done = detail.where(F.col("lead_time_days").isNotNull()).withColumn("month", month)
-    overall = done.agg(F.avg("lead_time_days")).first()[0]
-    if overall is None:
-        overall = 0.0
-    levels = [
-        ("craftsman_product", ["craftsman_id", "product_id"]),
-        ("craftsman_type", ["craftsman_id", "product_type"]),
-        ("craftsman", ["craftsman_id"]),
-        ("type_month", ["product_type", "month"]),
-    ]
-    open_orders = detail.where(
-        F.col("order_completion_date").isNull() & _normal_status(F.col("order_status")).isin(OPEN_STATUSES)
-    ).withColumn("month", month)
-    scored = open_orders
-    choices = []
-    for name, keys in levels:
-        stats = done.groupBy(*keys).agg(F.count(F.lit(1)).alias(f"_n_{name}"), F.sum("lead_time_days").alias(
-            f"_s_{name}"))
-        scored = scored.join(stats, keys, "left")
-        n, s = F.col(f"_n_{name}"), F.col(f"_s_{name}")
-        shrunk = (s + F.lit(SHRINK * overall)) / (n + F.lit(SHRINK))
-        choices.append((n >= MIN_SUPPORT, shrunk, name))
-    forecast = F.lit(float(overall))
-    basis = F.lit("overall")
-    for cond, value, name in reversed(choices):
-        forecast = F.when(cond, value).otherwise(forecast)
-        basis = F.when(cond, F.lit(name)).otherwise(basis)
+    counts = stage(
+        done.groupBy("craftsman_id", "product_id", "product_type", "month", "lead_time_days").agg(
+            F.count(F.lit(1)).alias("n")
+        ),
+        "lead_time_counts",
+    )
+    scored = (
+        detail.where(
+            F.col("order_completion_date").isNull() & _normal_status(F.col("order_status")).isin(OPEN_STATUSES)
+        )
+        .withColumn("month", month)
+        .withColumn("_age", F.greatest(F.datediff(as_of, "order_created_date"), F.lit(0)))
+        .withColumn("_every", F.lit(1))
+    )
+
+    def lead_times(keys: list[str], name: str) -> DataFrame:
+        """How often each lead time occurs in a group: at most one entry per day of the longest one."""
+        days = counts.withColumn("_every", F.lit(1)).groupBy(*keys, "lead_time_days").agg(F.sum("n").alias("n"))
+        return days.groupBy(*keys).agg(F.collect_list(F.struct("lead_time_days", "n")).alias(name))
+
+    def as_long(name: str) -> tuple[F.Column, F.Column]:
+        """Number and summed lead time of a group's orders that took at least as long."""
+        kept = F.filter(name, lambda d: d["lead_time_days"] >= F.col("_age"))
+        zero = F.lit(0).cast("long")
+        return (
+            F.aggregate(kept, zero, lambda total, d: total + d["n"]),
+            F.aggregate(kept, zero, lambda total, d: total + d["n"] * d["lead_time_days"]),
+        )
+
+    levels = {
+        "craftsman_product": ["craftsman_id", "product_id"],
+        "craftsman_type": ["craftsman_id", "product_type"],
+        "craftsman": ["craftsman_id"],
+        "type_month": ["product_type", "month"],
+    }
+    for name, keys in levels.items():
+        scored = scored.join(lead_times(keys, name), keys, "left")
+    scored = scored.join(F.broadcast(lead_times(["_every"], "overall")), "_every", "left")
+    n, total = as_long("overall")
+    scored = scored.withColumn("_mean", F.when(n > 0, total / n))
+    forecast = F.coalesce("_mean", F.col("_age") + 1.0)
+    basis = F.when(F.col("_mean").isNotNull(), "overall").otherwise("age")
+    for name in reversed(levels):
+        n, total = as_long(name)
+        forecast = F.when(n >= MIN_SUPPORT, (total + SHRINK * F.col("_mean")) / (n + SHRINK)).otherwise(forecast)
+        basis = F.when(n >= MIN_SUPPORT, name).otherwise(basis)
     return scored.select(
         "order_id", "customer_id", "craftsman_id", "product_id", "product_type", "order_created_date",
         "order_status", F.round(forecast, 1).alias("forecast_lead_time_days"), basis.alias("basis"),

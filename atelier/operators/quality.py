@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from atelier import schemas
 from atelier.functions import columns as C
-from atelier.session import scalar, ts_lit
+from atelier.session import scalar, stage, ts_lit
 from atelier.sources.tables import WarehouseFrames
 
 NATURAL_KEYS = {
@@ -64,7 +64,7 @@ def null_key_dimension_rows(frames: WarehouseFrames) -> DataFrame:
     for table in ("d_craftsman", "d_customer", "d_product"):
         id_col = ID_COLUMNS[table]
         rows = getattr(frames, table).where(C.any_null(NATURAL_KEYS[table])).select(id_col)
-        used = frames.f_order.select(id_col).distinct().withColumn("_used", F.lit(True))
+        used = frames.f_order.select(id_col).join(rows, id_col, "left_semi").distinct().withColumn("_used", F.lit(True))
         parts.append(
             rows.join(used, id_col, "left").select(
                 F.lit(table).alias("table_name"),
@@ -79,13 +79,17 @@ def customers_per_craftsman(detail: DataFrame) -> DataFrame:
     """Distinct customers and orders per craftsman, and the craftsman's share of all orders.
 
     The distinct count is planned as a two-level aggregation on (craftsman, customer),
-    so the hot craftsman's customers are spread over many tasks.
+    so the hot craftsman's customers are spread over many tasks.  The counts are staged,
+    and the total is taken from them.
     """
-    total = scalar(detail.agg(F.count(F.lit(1))))
-    return detail.groupBy("craftsman_id").agg(
-        F.countDistinct("customer_id").alias("customers"),
-        F.count(F.lit(1)).alias("orders"),
-    ).withColumn("share_of_orders", F.col("orders") / F.lit(float(total or 1)))
+    counts = stage(
+        detail.groupBy("craftsman_id").agg(
+            F.countDistinct("customer_id").alias("customers"), F.count(F.lit(1)).alias("orders")
+        ),
+        "craftsman_counts",
+    )
+    total = scalar(counts.agg(F.sum("orders")))
+    return counts.withColumn("share_of_orders", F.col("orders") / F.lit(float(total or 1)))
 
 
 def late_order_months(fact: DataFrame, watermark: int) -> DataFrame:

@@ -107,43 +107,30 @@ def reportable_orders(
     )
 
 
-def order_grain(orders: DataFrame) -> DataFrame:
-    """Orders counted and summed per customer, month, craftsman, category, status and lead time."""
-    return orders.groupBy(
-        "customer_id", "report_period", "craftsman_id", "product_type", "order_status", "lead_time_days"
-    ).agg(F.count(F.lit(1)).alias("n"), F.sum("product_price").alias("spend"))
-
-
-def _count_where(condition) -> F.Column:
-    return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0)).cast("long")
-
-
-def monthly_metrics(grain: DataFrame) -> DataFrame:
+def monthly_metrics(orders: DataFrame) -> DataFrame:
     """Per customer and month: spend, orders, raw median, lead-time count, status counts."""
     status = F.col("order_status")
-    return grain.groupBy("customer_id", "report_period").agg(
-        F.sum("spend").alias("month_spend"),
-        F.sum("n").cast("long").alias("count_month_orders"),
-        F.percentile("lead_time_days", F.lit(0.5), F.col("n")).alias("median_raw"),
-        _count_where(F.col("lead_time_days").isNotNull()).alias("lead_time_orders"),
-        _count_where(status == "created").alias("count_month_order_created"),
-        _count_where(status == "in progress").alias("count_month_order_in_progress"),
-        _count_where(status == "delivery").alias("count_month_order_delivery"),
-        _count_where(status == "done").alias("count_month_order_done"),
-        _count_where(status != "done").alias("count_month_order_not_done"),
+    return orders.groupBy("customer_id", "report_period").agg(
+        F.sum("product_price").alias("month_spend"),
+        F.count(F.lit(1)).alias("count_month_orders"),
+        F.percentile("lead_time_days", F.lit(0.5)).alias("median_raw"),
+        F.count("lead_time_days").alias("lead_time_orders"),
+        F.count_if(status == "created").alias("count_month_order_created"),
+        F.count_if(status == "in progress").alias("count_month_order_in_progress"),
+        F.count_if(status == "delivery").alias("count_month_order_delivery"),
+        F.count_if(status == "done").alias("count_month_order_done"),
+        F.count_if(status != "done").alias("count_month_order_not_done"),
     )
 
 
-def category_frequency(grain: DataFrame) -> DataFrame:
+def category_frequency(orders: DataFrame) -> DataFrame:
     """Orders per customer, month and product type; a NULL type is its own group."""
-    return grain.groupBy("customer_id", "report_period", "product_type").agg(
-        F.sum("n").cast("long").alias("orders")
-    )
+    return orders.groupBy("customer_id", "report_period", "product_type").agg(F.count(F.lit(1)).alias("orders"))
 
 
-def craftsman_frequency(grain: DataFrame) -> DataFrame:
+def craftsman_frequency(orders: DataFrame) -> DataFrame:
     """Orders per customer and craftsman over all months and statuses."""
-    return grain.groupBy("customer_id", "craftsman_id").agg(F.sum("n").cast("long").alias("orders"))
+    return orders.groupBy("customer_id", "craftsman_id").agg(F.count(F.lit(1)).alias("orders"))
 
 
 def top_category(category_counts: DataFrame) -> DataFrame:
@@ -176,16 +163,18 @@ def top_craftsman(craftsman_counts: DataFrame) -> DataFrame:
 def report_candidates(orders: DataFrame) -> DataFrame:
     """Unconformed report values per customer and month, staged, before type narrowing.
 
-    The grain is persisted so its three consumers share one scan of the fact (their
-    differing column needs would otherwise stop Spark from reusing the exchange);
-    the result is staged in the shared checkpoint folder and the grain released.
-    Persisted blocks lost with an executor are recomputed from the lineage.
+    The joined orders are persisted, cut to the columns used, so that three aggregations
+    share one scan and one star join; each aggregates before it shuffles.  The result is
+    staged in the shared checkpoint folder and the orders are released.  Persisted blocks
+    lost with an executor are recomputed from the lineage.
     """
-    grain = order_grain(orders).persist(StorageLevel.MEMORY_AND_DISK)
+    orders = orders.select(
+        "customer_id", "report_period", "craftsman_id", "product_type", "product_price", "order_status", "lead_time_days"
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        monthly = monthly_metrics(grain)
-        categories = top_category(category_frequency(grain)).drop("orders")
-        craftsmen = top_craftsman(craftsman_frequency(grain)).drop("orders")
+        monthly = monthly_metrics(orders)
+        categories = top_category(category_frequency(orders)).drop("orders")
+        craftsmen = top_craftsman(craftsman_frequency(orders)).drop("orders")
         by_customer = Window.partitionBy("customer_id")
         candidates = (
             monthly.join(categories, ["customer_id", "report_period"])
@@ -197,7 +186,7 @@ def report_candidates(orders: DataFrame) -> DataFrame:
         )
         return stage(candidates, "report_candidates")
     finally:
-        grain.unpersist()
+        orders.unpersist()
 
 
 def contract_rules(candidates: DataFrame) -> DataFrame:
@@ -276,9 +265,18 @@ def craftsman_report(fact: DataFrame, craftsman: DataFrame, customer: DataFrame,
     median lead time, the favourite category (ties to the smallest, NULL last) and
     the status counts follow the customer report's rules.  Distinct customers are a
     two-level aggregation on (craftsman, month, customer), so the hot craftsman's
-    customers spread over many tasks.
+    customers spread over many tasks.  Both aggregations read the same persisted orders.
     """
-    orders = order_detail(fact, craftsman, customer, product)
+    orders = order_detail(fact, craftsman, customer, product).select(
+        "craftsman_id", "report_period", "customer_id", "product_type", "product_price", "order_status", "lead_time_days"
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return stage(_craftsman_rows(orders, craftsman), "craftsman_report")
+    finally:
+        orders.unpersist()
+
+
+def _craftsman_rows(orders: DataFrame, craftsman: DataFrame) -> DataFrame:
     status = F.col("order_status")
     monthly = orders.groupBy("craftsman_id", "report_period").agg(
         F.sum("product_price").alias("month_spend"),

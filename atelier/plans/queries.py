@@ -23,7 +23,7 @@ from atelier.operators import sketches as sk
 from atelier.operators.upsert import new_key_ids, pick_winners
 from atelier.plans import load as ld
 from atelier.plans import reporting
-from atelier.session import fresh_dir, ts_lit, utc_micros
+from atelier.session import fresh_dir, max_micros, stage, ts_lit, utc_micros
 from atelier.sources import feeds as fd
 from atelier.sources import schema_check
 from atelier.sources.tables import (
@@ -93,7 +93,7 @@ def report_column_contract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rep.monthly_metrics(rep.order_grain(_report_orders(spark, data_dir)))
+    return rep.monthly_metrics(_report_orders(spark, data_dir))
 
 
 def customer_month_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,9 +115,8 @@ def customer_month_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lifetime value per customer: the price sum of all orders, every month and status."""
-    return _monthly(spark, data_dir).groupBy("customer_id").agg(
-        F.sum("month_spend").cast("decimal(15,2)").alias("customer_ltv"),
-        F.sum("count_month_orders").cast("long").alias("order_count"),
+    return _report_orders(spark, data_dir).groupBy("customer_id").agg(
+        F.sum("product_price").cast("decimal(15,2)").alias("customer_ltv"), F.count(F.lit(1)).alias("order_count")
     )
 
 
@@ -155,22 +154,22 @@ def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders per customer, month and product type (NULL type is a group)."""
-    return rep.category_frequency(rep.order_grain(_report_orders(spark, data_dir)))
+    return rep.category_frequency(_report_orders(spark, data_dir))
 
 
 def craftsman_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders per customer and craftsman over all time."""
-    return rep.craftsman_frequency(rep.order_grain(_report_orders(spark, data_dir)))
+    return rep.craftsman_frequency(_report_orders(spark, data_dir))
 
 
 def top_category_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's most ordered category per month; ties to the smallest, NULL last."""
-    return rep.top_category(rep.category_frequency(rep.order_grain(_report_orders(spark, data_dir))))
+    return rep.top_category(rep.category_frequency(_report_orders(spark, data_dir)))
 
 
 def top_craftsman_all_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's most used craftsman over all time; ties to the smallest id."""
-    return rep.top_craftsman(rep.craftsman_frequency(rep.order_grain(_report_orders(spark, data_dir))))
+    return rep.top_craftsman(rep.craftsman_frequency(_report_orders(spark, data_dir)))
 
 
 def craftsman_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -289,12 +288,12 @@ def cross_feed_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_dimension_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct attribute tuples of each dimension in the loadable batch."""
-    return cons.distinct_dimension_rows(_loadable_batch(spark, data_dir))
+    return cons.distinct_dimension_rows(stage(_loadable_batch(spark, data_dir), "loadable_batch"))
 
 
 def match_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Natural keys arriving with conflicting attribute values in one batch."""
-    return cons.match_key_conflicts(_loadable_batch(spark, data_dir))
+    return cons.match_key_conflicts(stage(_loadable_batch(spark, data_dir), "loadable_batch"))
 
 
 def feed_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -428,7 +427,7 @@ def order_status_transitions(spark: SparkSession, data_dir: str, batch_time: str
 def source_id_crosswalk(spark: SparkSession, data_dir: str, batch_time: str = BATCH_TIME) -> DataFrame:
     """Source-system ids of each entity mapped to the warehouse id of their natural key."""
     loaded = _load(spark, data_dir, batch_time, "source_id_crosswalk")
-    tagged = cons.loadable(fd.tagged_feeds(read_feeds(spark, data_dir)))
+    tagged = stage(cons.loadable(fd.tagged_feeds(read_feeds(spark, data_dir))), "tagged_batch")
     return qa.source_id_crosswalk(tagged, loaded.tables(spark))
 
 
@@ -504,5 +503,6 @@ def product_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lead_time_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast days to completion of open orders from product, craftsman and month."""
-    return learn.lead_time_forecast(order_detail(spark, data_dir))
+    """Forecast days to completion of orders open at the last load, from product, craftsman and month."""
+    newest_load = max_micros(_frames(spark, data_dir).f_order, "load_dttm")
+    return learn.lead_time_forecast(order_detail(spark, data_dir), ts_lit(newest_load or 0).cast("date"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from atelier.operators import identity
+from atelier.operators import identity, learn
 from atelier.operators.components import connected_components
 from atelier.plans import queries
 from atelier.sources.tables import Warehouse, read_feeds
@@ -134,6 +134,46 @@ def test_forecast_covers_open_orders_with_positive_days(spark, sf01):
     assert forecast.select("order_id").distinct().count() == forecast.count()
 
 
+def test_forecast_exceeds_the_time_already_passed(spark, sf01):
+    newest = Warehouse.in_folder(sf01).read(spark, "f_order").agg(F.to_date(F.max("load_dttm"))).first()[0]
+    age = F.datediff(F.lit(newest), "order_created_date")
+    forecast = queries.lead_time_forecast(spark, sf01)
+    assert forecast.where(F.col("forecast_lead_time_days") < age).count() == 0
+
+
+def test_forecast_of_held_out_orders_beats_the_overall_mean(spark, sf01):
+    detail = queries.order_detail(spark, sf01)
+    held_out = (F.col("order_id") % 5 == 0) & F.col("lead_time_days").isNotNull()
+    known = detail.where(~F.coalesce(held_out, F.lit(False)) & F.col("lead_time_days").isNotNull())
+    truth = detail.where(held_out).select("order_id", F.col("lead_time_days").alias("truth"))
+    # Completed orders as they stood halfway.
+    halfway = F.expr("date_add(order_created_date, CAST(lead_time_days / 2 AS INT))")
+    reopened = detail.where(held_out).select(
+        *[
+            {
+                "order_status": F.lit("created").alias("order_status"),
+                "order_completion_date": F.lit(None).cast("date").alias("order_completion_date"),
+                "lead_time_days": F.lit(None).cast("int").alias("lead_time_days"),
+            }.get(c, F.col(c))
+            for c in detail.columns
+        ],
+        halfway.alias("halfway"),
+    )
+    both = known.withColumn("halfway", F.lit(None).cast("date")).unionByName(reopened)
+    forecast = learn.lead_time_forecast(both, F.col("halfway"))
+    mean = known.agg(F.avg("lead_time_days")).first()[0]
+    n, error, plain = (
+        forecast.join(truth, "order_id")
+        .agg(
+            F.count(F.lit(1)),
+            F.avg(F.abs(F.col("forecast_lead_time_days") - F.col("truth"))),
+            F.avg(F.abs(F.col("truth") - mean)),
+        )
+        .first()
+    )
+    assert n == truth.count() and error < 0.9 * plain
+
+
 def test_long_chains_join_in_few_rounds(spark):
     rounds = []
     chain = spark.range(1000).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))

@@ -43,7 +43,7 @@ def test_income_average_and_median_are_exact(spark, rows):
         "lead_time_days",
         "product_price",
     )
-    monthly = rep.monthly_metrics(rep.order_grain(frame)).select(
+    monthly = rep.monthly_metrics(frame).select(
         "customer_id",
         C.platform_income("month_spend").cast("decimal(15,2)").alias("income"),
         C.exact_average("month_spend", "count_month_orders").cast("decimal(10,2)").alias("avg"),

@@ -11,6 +11,7 @@ from py4j.protocol import Py4JJavaError
 
 from atelier import schemas
 from atelier.operators import incremental as inc
+from atelier.operators import quality as qa
 from atelier.operators import report as rep
 from atelier.plans import queries
 from atelier.session import utc_micros
@@ -28,7 +29,7 @@ def test_report_plan_has_no_cartesian_product_or_python(spark, sf01):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_report_releases_its_cached_grain(spark, sf01):
+def test_report_releases_its_cached_orders(spark, sf01):
     cache = spark._jsparkSession.sharedState().cacheManager()
     assert cache.isEmpty()
     t = Warehouse.in_folder(sf01).tables(spark)
@@ -48,6 +49,34 @@ def test_projection_is_pruned_at_the_scan(spark, sf01):
     assert "ReadSchema: struct<order_id:bigint,order_created_date:date,order_completion_date:date>" in plan
 
 
+def test_metrics_shuffle_the_orders_once(spark):
+    orders = spark.createDataFrame(
+        [(1, "2026-01", 1, "toys", Decimal("5.00"), "done", 3)],
+        "customer_id long, report_period string, craftsman_id long, product_type string, "
+        "product_price decimal(15,2), order_status string, lead_time_days int",
+    )
+    for counted in (rep.monthly_metrics, rep.category_frequency, rep.craftsman_frequency):
+        assert _plan(counted(orders)).count("Exchange ") == 1
+
+
+def test_large_and_small_deltas_give_the_same_rows(spark, sf001, monkeypatch):
+    small = sorted(queries.changed_orders(spark, sf001).collect())
+    monkeypatch.setattr(inc, "BROADCAST_ROW_LIMIT", 0)
+    monkeypatch.setattr(inc, "broadcast_if_small", lambda df, materialize=True: (df, False))
+    assert small and sorted(queries.changed_orders(spark, sf001).collect()) == small
+
+
+def test_integrity_report_names_planted_orphans(spark, scratch):
+    wh = _tiny_warehouse(spark, scratch, "10.00", None)
+    stamp = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    # Made-up orders, each with one id that its dimension lacks.
+    orphans = [(2, 1, 9, 1), (3, 9, 1, 1), (4, 1, 1, 9)]
+    rows = [(*ids, dt.date(2026, 1, 1), None, "created", stamp) for ids in orphans]
+    spark.createDataFrame(rows, schemas.WAREHOUSE_SCHEMAS["f_order"]).write.mode("append").parquet(wh.f_order)
+    found = sorted(tuple(r) for r in qa.warehouse_integrity(wh.tables(spark)).collect())
+    assert found == [(2, "craftsman", 9), (3, "product", 9), (4, "customer", 9)]
+
+
 def _tiny_warehouse(spark, folder, price, completed):
     stamp = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
     # Made-up warehouse rows with extreme values.
