@@ -14,6 +14,8 @@ one uninterrupted load.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
 from atelier import schemas
@@ -147,11 +149,16 @@ def load_warehouse(
     feeds: Feeds,
     source: Warehouse,
     out_dir: str,
-    batch_micros: int,
+    batch_micros: int | None = None,
     stop_after: str | None = None,
     touch: str = "always",
 ) -> Warehouse:
-    """Consolidate the feeds and upsert them into the warehouse at ``source``."""
+    """Consolidate the feeds and upsert them into the warehouse at ``source``.
+
+    Written rows are stamped with ``batch_micros``, by default the current time.
+    """
+    if batch_micros is None:
+        batch_micros = time.time_ns() // 1000
     with scratch_scope():
         batch, _ = stage_batch(spark, feeds, out_dir)
         return load_batch(spark, batch, source, out_dir, batch_micros, stop_after=stop_after, touch=touch)

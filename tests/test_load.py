@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import shutil
+import time
 from decimal import Decimal
 
 import pytest
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from atelier import schemas
 from atelier.plans import load as ld
 from atelier.plans import queries
-from atelier.session import utc_micros
+from atelier.session import max_micros, utc_micros
 from atelier.sources.schema_check import FeedSchemaError, require_declared_schemas
 from atelier.sources.tables import Warehouse, create_empty_warehouse, empty_feeds
 
@@ -150,3 +151,10 @@ def test_load_keeps_every_fact_row_and_adds_batch_keys(spark, sf001):
     assert loaded.count() >= given.count()
     assert loaded.select("order_id").distinct().count() == loaded.count()
     assert loaded.join(given.select("order_id"), "order_id", "left_semi").count() == given.count()
+
+
+def test_a_load_is_stamped_with_the_current_time(spark, scratch, sf001):
+    before = time.time_ns() // 1000
+    feeds = ld.read_checked_feeds(spark, sf001)
+    loaded = ld.load_warehouse(spark, feeds, Warehouse.in_folder(sf001), f"{scratch}/now")
+    assert before <= max_micros(loaded.read(spark, "f_order"), "load_dttm") <= time.time_ns() // 1000
