@@ -1,29 +1,25 @@
 """Removing repeated and nearly repeated lines from a corpus, with Spark functions only.
 
-Lines are compared in lower case without surrounding blanks.  The SimHash of a line has in each
-of its 64 bits the majority of its distinct words' hashes, so lines that differ in few words differ in
-few bits.  The bits are cut into five blocks; two lines that differ in at most three bits agree
-in at least two blocks, and each pair of blocks, with the rough length, is a bucket.
-Lines that meet in a bucket are linked if their edit similarity is high enough, and of each
-connected group the first occurrence in the corpus stays.  One changed word moves about
-three bits of a line of 150 words, so near copies of long lines are found almost always, and
-those of lines of 50 words about every other time; exact repeats are always found.
+Lines are compared in lower case without surrounding blanks.  Edits leave stretches of a line as
+they were, so near copies share short windows of text.  Each line's windows with the lowest
+hashes, the same choice in every line, are its buckets; short lines have narrow windows at
+every character, long ones wider windows at every word.  Lines that meet in a bucket are linked
+if their edit similarity is high enough, whatever else they share, and of each connected group
+the first occurrence in the corpus stays.  Exact repeats are always found.  A near copy is missed
+only if no chosen window is free of edits, which takes many small edits spread over the line.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from atelier.llm.linking import linked_groups, shared_buckets
 from atelier.session import stage
 
-# First bit and width of each block of the SimHash.
-BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
-MOST_BITS = 5
-_LANES = 0x0000000100000001
+# Lines up to three times as long as the shortest of their length class share its windows: the
+# characters of a window and how many are chosen, by class.  Class 3 begins at 27 characters.
+WINDOWS = {2: (6, 32), 3: (12, 32), 4: (16, 32), 5: (20, 16)}
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -33,45 +29,29 @@ def _lines(docs: DataFrame) -> DataFrame:
     return normal.where("line <> ''").withColumn("node", F.xxhash64("line"))
 
 
-def _simhashes(lines: DataFrame) -> DataFrame:
-    """(node, size, simhash) of each distinct line.
+def _windows(length_class: int) -> Column:
+    """The hashes of the windows chosen from ``line`` in a length class."""
+    width, most = WINDOWS[length_class]
+    # Scripts without blanks between words have a window at every character of any line.
+    start = r"(?:(?<!\S)|(?=[\p{IsIdeographic}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]))" if length_class == max(WINDOWS) else ""
+    found = F.regexp_extract_all("line", F.lit(f"(?s){start}(?=(.{{{width}}}))"), F.lit(1))
+    hashes = F.array_distinct(F.transform(found, lambda window: F.xxhash64(window)))
+    return F.slice(F.sort_array(hashes), 1, most)
 
-    Words are counted before the shuffle, two bits to a sum.  Each occurrence of a line is
-    counted by itself, so that no counter runs over however common the line is, and each word of
-    a line once, so that the bars of a table row do not outweigh its cells.  Words of up to
-    three letters, which most lines share, weigh a quarter of others; where a bit is tied, the
-    line's own hash decides, so that short lines do not lean to zeros.
-    """
-    place = ["doc_id", "line_no", "node"]
-    words = lines.select(*place, F.octet_length("line").alias("size"), F.explode(F.array_distinct(F.split("line", " "))).alias("word")).where("word <> ''")
-    weight = F.when(F.octet_length("word") > 3, 4).otherwise(1).cast("long")
-    hashed = words.select(*place, "size", F.xxhash64("word").alias("h"), weight.alias("w"))
-    sums = [
-        F.sum(F.shiftrightunsigned("h", i).bitwiseAND(F.lit(_LANES)) * F.col("w")).alias(f"s{i}") for i in range(32)
-    ]
-    counted = hashed.groupBy(*place).agg(F.max("size").alias("size"), F.sum("w").alias("n"), *sums)
-
-    def majority(total: Column, bit: int) -> Column:
-        own = F.shiftrightunsigned("node", bit).bitwiseAND(F.lit(1))
-        wins = total * 2 + own > F.col("n")
-        return F.when(wins, F.shiftleft(F.lit(1).cast("long"), bit)).otherwise(F.lit(0).cast("long"))
-
-    simhash = F.lit(0).cast("long")
-    for i in range(32):
-        low, high = F.col(f"s{i}").bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned(f"s{i}", 32)
-        simhash = simhash.bitwiseOR(majority(low, i)).bitwiseOR(majority(high, i + 32))
-    return counted.select("node", "size", simhash.alias("simhash")).dropDuplicates(["node"])
-
-
-def _bucket_keys() -> Column:
-    """A key for each pair of blocks, in the length classes that lines of similar length share."""
-    values = [F.shiftrightunsigned("simhash", at).bitwiseAND(F.lit((1 << width) - 1)) for at, width in BLOCKS]
-    classes = [F.floor(F.log(1.5, F.col("size") * edge)) for edge in (0.87, 1.15)]
-    return F.array_distinct(
-        F.array(
-            *[F.xxhash64(F.lit(a), F.lit(b), values[a], values[b], c) for a, b in combinations(range(5), 2) for c in classes]
-        )
-    )
+
+def _bucket_rows(lines: DataFrame, percent: int) -> DataFrame:
+    """(node, size, key) for the windows of each distinct line, in every length class it may share."""
+    sized = lines.select("node", "line").dropDuplicates(["node"]).withColumn("size", F.length("line"))
+    # Two lines whose lengths allow a link have a class in common.
+    reach = (percent / 100) ** 0.5 * 0.999
+    classes = F.array_distinct(F.array(*[F.floor(F.log(3.0, F.col("size") * edge)) for edge in (reach, 1 / reach)]))
+    placed = sized.select("node", "size", "line", F.explode(classes).alias("class"))
+    low, *middle, high = WINDOWS
+    chosen = F.when(F.col("class") <= low, _windows(low))
+    for length_class in middle:
+        chosen = chosen.when(F.col("class") == length_class, _windows(length_class))
+    keyed = placed.select("node", "size", "class", F.explode(chosen.otherwise(_windows(high))).alias("window"))
+    return keyed.select("node", "size", F.xxhash64("class", "window").alias("key"))
 
 
 def repeated_lines(docs: DataFrame, percent: int = 85, most_edits: int = 200) -> DataFrame:
@@ -82,10 +62,7 @@ def repeated_lines(docs: DataFrame, percent: int = 85, most_edits: int = 200) ->
     a smaller line number.  Blank lines never count; rows without an id or a text have no lines.
     """
     lines = _lines(docs.where("doc_id IS NOT NULL"))
-    hashes = stage(_simhashes(lines), "line_hashes")
-    buckets = stage(
-        shared_buckets(hashes.select("node", "size", "simhash", F.explode(_bucket_keys()).alias("key"))), "line_buckets"
-    )
+    buckets = stage(shared_buckets(stage(_bucket_rows(lines, percent), "line_windows")), "line_buckets")
     candidates = buckets.select("node").distinct()
     texts = stage(
         lines.select("node", "line").join(candidates, "node", "left_semi").dropDuplicates(["node"]), "candidate_lines"
@@ -101,12 +78,10 @@ def repeated_lines(docs: DataFrame, percent: int = 85, most_edits: int = 200) ->
         return beside.where(near).where("levenshtein(left, right, allowed) >= 0").select("a", "b")
 
     def may_link(a: str, b: str) -> Column:
-        different = F.bit_count(F.col(f"{a}.simhash").bitwiseXOR(F.col(f"{b}.simhash")))
         shorter, longer = (f(F.col(f"{a}.size"), F.col(f"{b}.size")) for f in (F.least, F.greatest))
-        # In bytes, so a character of up to four of them may make up the whole difference.
-        return (different <= MOST_BITS) & (longer - shorter <= F.least(longer * (100 - percent) / 100, F.lit(most_edits)) * 4)
+        return (longer - shorter) * 100 <= longer * (100 - percent)
 
-    # The SimHash leaves few pairs that are no links, so the final comparison may begin early.
+    # Shared windows leave few pairs that are no links, so the final comparison may begin early.
     groups = linked_groups(buckets, confirm, may_link, least_gain=50)
     places = stage(
         lines.select("node", "doc_id", "line_no")

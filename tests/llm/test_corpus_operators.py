@@ -113,6 +113,14 @@ def test_repeated_lines_keep_the_first_occurrence(spark, nothing):
     assert drop_repeated_lines(nothing).count() == 0
 
 
+@pytest.mark.parametrize("words", [10, 20, 30])
+def test_lines_with_one_changed_word_are_near_copies(spark, words):
+    lines = [prose(words, 1000 * words + i).split(" ") for i in range(60)]
+    changed = [[*line[: i % words], line[i % words][:-1] + "z", *line[i % words + 1 :]] for i, line in enumerate(lines)]
+    frame = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines + changed)], "doc_id long, text string")
+    assert {r.doc_id for r in drop_repeated_lines(frame).collect() if r.n_removed} == set(range(60, 120))
+
+
 def test_fingerprints_of_neighbours(docs, rows, nothing):
     got = {r.doc_id: r for r in fingerprints.fingerprint_neighbours(docs).collect()}
     order = sorted(rows, reverse=True)
