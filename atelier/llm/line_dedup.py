@@ -54,12 +54,11 @@ def _bucket_rows(lines: DataFrame, percent: int) -> DataFrame:
     return keyed.select("node", "size", F.xxhash64("class", "window").alias("key"))
 
 
-def repeated_lines(docs: DataFrame, percent: int = 85, most_edits: int = 200) -> DataFrame:
+def repeated_lines(docs: DataFrame, percent: int = 85) -> DataFrame:
     """The lines (doc_id, line_no from 0) of ``docs`` that repeat an earlier one, exactly or nearly.
 
     Two lines are alike if the edits between them are at most ``100 - percent`` per cent of the
-    longer one's characters and no more than ``most_edits``.  Earlier means a smaller doc_id, then
-    a smaller line number.  Blank lines never count; rows without an id or a text have no lines.
+    longer one's characters.  Earlier means a smaller doc_id, then a smaller line number.  Blank lines never count; rows without an id or a text have no lines.
     """
     lines = _lines(docs.where("doc_id IS NOT NULL"))
     buckets = stage(shared_buckets(stage(_bucket_rows(lines, percent), "line_windows")), "line_buckets")
@@ -72,10 +71,12 @@ def repeated_lines(docs: DataFrame, percent: int = 85, most_edits: int = 200) ->
         left = texts.select(F.col("node").alias("a"), F.col("line").alias("left"))
         right = texts.select(F.col("node").alias("b"), F.col("line").alias("right"))
         longer = F.greatest(F.length("left"), F.length("right"))
-        allowed = F.least(F.floor(longer * (100 - percent) / 100), F.lit(most_edits)).cast("int")
+        allowed = F.floor(longer * (100 - percent) / 100).cast("int")
         beside = pairs.join(left, "a").join(right, "b").withColumn("allowed", allowed)
         near = F.abs(F.length("left") - F.length("right")) <= F.col("allowed")
-        return beside.where(near).where("levenshtein(left, right, allowed) >= 0").select("a", "b")
+        # The work grows with the edits allowed, and most near copies differ in few: try those first.
+        alike = "levenshtein(left, right, allowed div 8) >= 0 OR levenshtein(left, right, allowed) >= 0"
+        return beside.where(near).where(alike).select("a", "b")
 
     def may_link(a: str, b: str) -> Column:
         shorter, longer = (f(F.col(f"{a}.size"), F.col(f"{b}.size")) for f in (F.least, F.greatest))

@@ -121,6 +121,12 @@ def test_lines_with_one_changed_word_are_near_copies(spark, words):
     assert {r.doc_id for r in drop_repeated_lines(frame).collect() if r.n_removed} == set(range(60, 120))
 
 
+def test_long_lines_may_differ_by_the_same_share_as_short_ones(spark):
+    line = prose(6000, 12)
+    frame = spark.createDataFrame([(1, line), (2, edited(line, 60)), (3, edited(line, 3))], "doc_id long, text string")
+    assert {r.doc_id: r.n_removed for r in drop_repeated_lines(frame).collect()} == {1: 0, 2: 1, 3: 0}
+
+
 def test_fingerprints_of_neighbours(docs, rows, nothing):
     got = {r.doc_id: r for r in fingerprints.fingerprint_neighbours(docs).collect()}
     order = sorted(rows, reverse=True)
