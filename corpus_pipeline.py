@@ -1,12 +1,13 @@
 """From raw documents to balanced training shards, in five stages.
 
 Each stage gets the documents that the one before it kept, written as Parquet and read again, and
-decides on all of them.  All stages but the last return documents with their own columns.
+decides on all of them.  All stages but the last return documents with their own columns.  Ids may
+be missing or repeated, so decisions are joined to documents by a hash of the whole row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atelier.llm.decontamination import find_test_items
@@ -20,29 +21,51 @@ GOOD_ENOUGH = 0.3
 SHARDS = 24
 
 
+def _row_key(docs: DataFrame) -> Column:
+    """A hash that only rows equal in every column share."""
+    return F.xxhash64(*[F.col(c).isNull() for c in docs.columns], *docs.columns)
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """The documents with their row keys as ids."""
+    return docs.withColumn("doc_id", _row_key(docs))
+
+
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents whose row keys are not among the ids of ``dropped``."""
+    keys = dropped.select(F.col("doc_id").alias("_row")).distinct()
+    return docs.withColumn("_row", _row_key(docs)).join(keys, "_row", "left_anti").select(*docs.columns)
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality model, learned from the labelled ones, scores as poor."""
     model = learn_quality(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    poor = score_quality(docs, model).where(F.col("score") < GOOD_ENOUGH).select("doc_id").distinct()
-    return docs.join(poor, "doc_id", "left_anti").select(*docs.columns)
+    return _without(docs, score_quality(_by_row(docs), model).where(F.col("score") < GOOD_ENOUGH))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group that shares at least 80% of its five-word shingles."""
+    """Keep one document of each group that shares at least 80% of its five-word shingles.
+
+    Of a document that comes several times under one id, one row stays.  Documents without an id
+    belong to no group and all stay.
+    """
     copies = near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(copies, "doc_id", "left_anti")
+    apart = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+    return kept.withColumn("_apart", apart).dropDuplicates(["doc_id", "text", "_apart"]).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    found = find_test_items(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    return _without(docs, find_test_items(_by_row(docs), spark.read.parquet(f"{data_dir}/benchmark.parquet")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take each document as often as its source's target asks, repeats as rows of their own."""
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    repeated = docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+    # Equal rows are one row here, taken as often as all of them together.
+    copies = mix_sources(_by_row(docs)).groupBy(F.col("doc_id").alias("_row")).agg(F.sum("copies").alias("_copies"))
+    rows = docs.withColumn("_row", _row_key(docs)).dropDuplicates(["_row"])
+    repeated = rows.join(copies.where("_copies > 0"), "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies")))
     return repeated.select(*docs.columns)
 
 
