@@ -67,6 +67,9 @@ LABELLED_BLOCKS = (
     (2, 1.0, 3, 1.0, 2, 1.0, 0, 1, 0),
     (5, 0.0, 2, 1.0, 3, 1.0, 0, 0, 0),
     (3, 0.0, 0, 0.0, 2, 1.0, 0, 0, 0),
+    (2, 0.0, 6, 1.0, 5, 1.0, 0, 0, 0),
+    (4, 0.0, 9, 1.0, 3, 1.0, 0, 0, 0),
+    (1, 0.0, 20, 0.9, 8, 1.0, 0, 0, 0),
     (7, 0.0, 9, 0.0, 55, 0.0, 0, 1, 1),
     (1, 0.0, 60, 0.0, 40, 0.0, 0, 1, 1),
     (2, 0.0, 12, 0.0, 0, 0.0, 0, 1, 1),
@@ -88,6 +91,26 @@ LABELLED_BLOCKS = (
     (30, 0.2, 25, 0.0, 2, 1.0, 0, 0, 1),
     (6, 0.0, 1, 1.0, 50, 0.0, 0, 0, 1),
     (9, 0.0, 8, 0.0, 45, 0.0, 0, 0, 1),
+    (2, 0.0, 0, 0.0, 2, 1.0, 0, 1, 1),
+    (6, 0.0, 1, 1.0, 3, 1.0, 0, 1, 1),
+    (4, 0.0, 55, 0.0, 1, 1.0, 0, 1, 1),
+    (12, 0.0, 8, 0.0, 9, 0.9, 0, 1, 1),
+    (1, 0.0, 3, 0.0, 4, 1.0, 0, 1, 1),
+    (3, 0.0, 40, 0.0, 2, 1.0, 0, 0, 1),
+    (14, 0.0, 25, 0.0, 6, 1.0, 0, 0, 1),
+    (1, 0.0, 2, 1.0, 3, 1.0, 0, 1, 1),
+    (3, 0.0, 9, 1.0, 50, 0.0, 0, 1, 1),
+    (12, 0.0, 1, 1.0, 2, 1.0, 0, 1, 1),
+    (45, 0.0, 4, 1.0, 0, 0.0, 0, 1, 1),
+    (40, 0.0, 1, 1.0, 5, 0.0, 0, 0, 1),
+    (60, 0.0, 8, 1.0, 12, 1.0, 0, 0, 1),
+    (12, 0.0, 3, 1.0, 30, 0.0, 0, 0, 1),
+    (2, 0.0, 0, 0.0, 40, 0.0, 0, 0, 1),
+    (3, 0.0, 2, 1.0, 60, 0.0, 0, 0, 1),
+    (1, 0.0, 20, 0.0, 50, 0.0, 0, 0, 1),
+    (4, 0.0, 12, 0.0, 9, 0.0, 0, 0, 1),
+    (2, 0.0, 5, 0.0, 0, 0.0, 0, 0, 1),
+    (3, 0.0, 10, 0.0, 4, 1.0, 0, 0, 1),
 )
 
 

@@ -255,3 +255,14 @@ def test_main_text_of_a_page(spark):
     got = {r.page_id: (r.text, r.n_chars) for r in html.extract_main_text(frame).collect()}
     wanted = "Title & more\n\nFirst para with a link in.\n\nShort.\n\nQuoted <b> text"
     assert got == {1: (wanted, len(wanted)), 2: ("", 0), 3: ("", 0), 4: ("", 0)}
+
+
+@pytest.mark.parametrize("element", ["article", "div"])
+def test_short_article_text_before_links_is_main_text(element):
+    # A page made up for the test.
+    title, first, last = "A short title", "word " * 39 + "end.", "Thanks for reading."
+    page = f"""<body><nav><a href=/>Home</a></nav><{element}><p>{first}</p><p>{last}</p></{element}>
+    <footer><a href=/a>About us</a> <a href=/b>Contact</a></footer></body>"""
+    assert html.main_text(page) == f"{first}\n\n{last}"
+    titled = f"<article><h1>{title}</h1><p><a href=/me>By Some One</a></p><p>{first}</p></article>"
+    assert html.main_text(titled) == f"{title}\n\n{first}"
