@@ -117,7 +117,8 @@ def customer_history(detail: DataFrame, changed_customers: DataFrame) -> DataFra
     return detail.join(changed_customers.select("customer_id"), "customer_id", "left_semi")
 
 
-def _with_existing_ids(report: DataFrame, rows: DataFrame, customers: DataFrame) -> DataFrame:
+def _with_existing_ids(report: DataFrame, rows: DataFrame, customers: DataFrame,
+                       highest_id: int | None = None) -> DataFrame:
     """Rows with the report's id for pairs it already holds and new ids for the rest.
 
     Only the ids of the given customers are looked up: the semi-join against that
@@ -127,16 +128,19 @@ def _with_existing_ids(report: DataFrame, rows: DataFrame, customers: DataFrame)
     ids = report.join(customers.select("customer_id"), "customer_id", "left_semi").select(*schemas.REPORT_KEY, "id")
     matched = stage(rows.join(ids, schemas.REPORT_KEY, "left"), "report_rows")
     kept_ids = matched.where(F.col("id").isNotNull())
-    fresh = assign_ids(
-        matched.where(F.col("id").isNull()).drop("id"), schemas.REPORT_KEY, "id", base=max_long(report, "id")
-    )
+    base = max_long(report, "id") if highest_id is None else highest_id
+    fresh = assign_ids(matched.where(F.col("id").isNull()).drop("id"), schemas.REPORT_KEY, "id", base=base)
     return kept_ids.select(*schemas.REPORT_COLUMNS).unionByName(fresh.select(*schemas.REPORT_COLUMNS))
 
 
-def replace_customers(report: DataFrame, rows: DataFrame, customers: DataFrame) -> DataFrame:
-    """The report with every row of ``customers`` replaced by ``rows``, keeping pair ids."""
+def replace_customers(report: DataFrame, rows: DataFrame, customers: DataFrame,
+                      highest_id: int | None = None) -> DataFrame:
+    """The report with every row of ``customers`` replaced by ``rows``, keeping pair ids.
+
+    ``highest_id`` is the highest id already given, for a report that is only a part of the whole.
+    """
     kept = report.join(customers.select("customer_id"), "customer_id", "left_anti")
-    return kept.select(*schemas.REPORT_COLUMNS).unionByName(_with_existing_ids(report, rows, customers))
+    return kept.select(*schemas.REPORT_COLUMNS).unionByName(_with_existing_ids(report, rows, customers, highest_id))
 
 
 def upsert_pairs(report: DataFrame, rows: DataFrame) -> DataFrame:
@@ -146,10 +150,15 @@ def upsert_pairs(report: DataFrame, rows: DataFrame) -> DataFrame:
     return kept.select(*schemas.REPORT_COLUMNS).unionByName(_with_existing_ids(report, rows, customers))
 
 
-def append_rows(report: DataFrame, rows: DataFrame) -> DataFrame:
-    """The report plus ``rows`` (pairs it does not hold), each with a new unique id."""
+def append_rows(report_path: str, rows: DataFrame) -> DataFrame:
+    """Append ``rows`` (pairs the stored report does not hold) with new unique ids; the report afterwards.
+
+    The files already there stay as they are.
+    """
+    report = rows.sparkSession.read.schema(schemas.REPORT).parquet(report_path)
     fresh = assign_ids(rows, schemas.REPORT_KEY, "id", base=max_long(report, "id"))
-    return report.select(*schemas.REPORT_COLUMNS).unionByName(fresh.select(*schemas.REPORT_COLUMNS))
+    fresh.select(*schemas.REPORT_COLUMNS).write.mode("append").parquet(report_path)
+    return rows.sparkSession.read.schema(schemas.REPORT).parquet(report_path)
 
 
 def report_differences(left: DataFrame, right: DataFrame) -> DataFrame:

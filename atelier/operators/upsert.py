@@ -52,6 +52,7 @@ def upsert(
     touch: str = "always",
     stamp_col: str = "load_dttm",
     keep_greater_since: int | None = None,
+    highest_id: int | None = None,
 ) -> DataFrame:
     """Upsert ``batch`` into ``target`` on ``keys``; returns the whole table after the upsert.
 
@@ -60,6 +61,7 @@ def upsert(
     ``keep_greater_since`` (epoch microseconds) makes a matched row stamped at or
     after that time keep its own tuple when it is greater than the batch's, so that
     successive micro-batches of one stream resolve conflicts as a single batch would.
+    ``highest_id`` is the highest id already given, for a target that is only a part of its table.
     """
     if touch not in ("always", "changed"):
         raise ValueError("touch must be 'always' or 'changed'")
@@ -99,7 +101,8 @@ def upsert(
         new_keys = winners.join(matched, keys, "left_anti")
     else:
         new_keys = winners.join(target.select(*keys), keys, "left_anti")
-    new_rows = assign_ids(new_keys, keys, id_col, base=max_long(target, id_col)).withColumn(stamp_col, stamp)
+    base = max_long(target, id_col) if highest_id is None else highest_id
+    new_rows = assign_ids(new_keys, keys, id_col, base=base).withColumn(stamp_col, stamp)
     return updated.unionByName(new_rows.select(*target.columns))
 
 

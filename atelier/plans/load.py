@@ -97,7 +97,7 @@ def merge_dimension(target: DataFrame, batch: DataFrame, table: str, batch_micro
 
 
 def merge_order_fact(target: DataFrame, keyed: DataFrame, batch_micros: int, touch: str = "always",
-                     keep_greater_since: int | None = None) -> DataFrame:
+                     keep_greater_since: int | None = None, highest_id: int | None = None) -> DataFrame:
     return upsert(
         target,
         keyed,
@@ -107,6 +107,7 @@ def merge_order_fact(target: DataFrame, keyed: DataFrame, batch_micros: int, tou
         batch_micros,
         touch=touch,
         keep_greater_since=keep_greater_since,
+        highest_id=highest_id,
     )
 
 

@@ -9,6 +9,9 @@ defaults and can be passed as keywords.
 
 from __future__ import annotations
 
+import time
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,9 +26,11 @@ from atelier.operators import sketches as sk
 from atelier.operators.upsert import new_key_ids, pick_winners
 from atelier.plans import load as ld
 from atelier.plans import reporting
+from atelier.plans import scheduled
 from atelier.session import fresh_dir, max_micros, stage, ts_lit, utc_micros
 from atelier.sources import feeds as fd
 from atelier.sources import schema_check
+from atelier.sources.named_tables import LOG_TABLE, REPORT_TABLE, NamedTables
 from atelier.sources.tables import (
     Warehouse,
     create_empty_warehouse,
@@ -506,3 +511,39 @@ def lead_time_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast days to completion of orders open at the last load, from product, craftsman and month."""
     newest_load = max_micros(_frames(spark, data_dir).f_order, "load_dttm")
     return learn.lead_time_forecast(order_detail(spark, data_dir), ts_lit(newest_load or 0).cast("date"))
+
+
+# ---------------------------------------------------------------- tables under fixed names
+
+
+def scheduled_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the scheduled job over named tables, stopped once after the dimensions, and count the result.
+
+    One row per table: how many rows it holds, and how many were written since the first run began.
+    """
+    tables = NamedTables(spark, f"{fresh_dir(spark, 'scheduled_run')}/tables")
+    scheduled.create_tables(tables, Warehouse.in_folder(data_dir))
+    began = time.time_ns() // 1000
+    try:
+        scheduled.run(spark, tables.root, data_dir, stop_after="dimensions")
+    except scheduled.RunStopped:
+        scheduled.run(spark, tables.root, data_dir)
+
+    def counts(table: str) -> DataFrame:
+        stamped = F.lit(None) if table == REPORT_TABLE else F.count_if(F.col("load_dttm") >= ts_lit(began))
+        if table == LOG_TABLE:
+            stamped = F.count(F.lit(1))
+        return tables.rows(table).agg(F.count(F.lit(1)).alias("rows"), stamped.cast("long").alias("stamped_rows")).select(
+            F.lit(table).alias("table_name"), "rows", "stamped_rows"
+        )
+
+    return reduce(DataFrame.unionByName, [counts(t) for t in (*schemas.WAREHOUSE_TABLES, REPORT_TABLE, LOG_TABLE)])
+
+
+def backfill_months(spark: SparkSession, data_dir: str, months: tuple[str, ...] = ("2026-03", "2026-04", "2026-05"),
+                    batch_time: str = BATCH_TIME) -> DataFrame:
+    """Every order after some months were reloaded from the feeds; ``rewritten`` marks those months."""
+    tables = NamedTables(spark, f"{fresh_dir(spark, 'backfill_months')}/tables")
+    before = scheduled.create_tables(tables, Warehouse.in_folder(data_dir))
+    scheduled.backfill_months(tables, ld.read_checked_feeds(spark, data_dir), list(months), utc_micros(batch_time))
+    return scheduled.orders_with_rewritten(tables, before)

@@ -83,6 +83,17 @@ def delta_summary(frames: WarehouseFrames, watermark: int) -> DataFrame:
     return delta.select("customer_id", F.greatest(*[F.col(s) for s in inc.STAMPS]).alias("newest"))
 
 
+def changed_customer_rows(frames: WarehouseFrames, watermark: int) -> tuple[DataFrame, DataFrame, int]:
+    """Customers touched since the watermark, their report rows anew, and the next watermark."""
+    delta = stage(delta_summary(frames, watermark), "refresh_delta")
+    newest = max_micros(delta, "newest")
+    following = watermark if newest is None else max(newest, watermark)
+    changed, _ = broadcast_if_small(delta.select("customer_id").distinct())
+    history = frames.f_order.join(changed, "customer_id", "left_semi")
+    rows = rep.report_rows(history, frames.d_craftsman, frames.d_customer, frames.d_product)
+    return changed, rows, following
+
+
 def refresh_customer_report(
     spark: SparkSession,
     warehouse: Warehouse,
@@ -103,14 +114,8 @@ def refresh_customer_report(
 
 def _refresh(spark, warehouse, report_path, log_path, out_report_path, stop_before_log, append_log):
     refuse_same_location([report_path, log_path], [out_report_path])
-    frames = warehouse.tables(spark)
     watermark = inc.read_watermark(read_log(spark, log_path))
-    delta = stage(delta_summary(frames, watermark), "refresh_delta")
-    newest = max_micros(delta, "newest")
-    following = watermark if newest is None else max(newest, watermark)
-    changed, _ = broadcast_if_small(delta.select("customer_id").distinct())
-    history = frames.f_order.join(changed, "customer_id", "left_semi")
-    rows = rep.report_rows(history, frames.d_craftsman, frames.d_customer, frames.d_product)
+    changed, rows, following = changed_customer_rows(warehouse.tables(spark), watermark)
     refreshed = inc.replace_customers(read_report(spark, report_path), rows, changed)
     write_table(refreshed, out_report_path)
     if stop_before_log:

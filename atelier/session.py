@@ -59,6 +59,49 @@ def is_file(path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
 
 
+def list_names(path: str) -> list[str]:
+    """Names of the files and folders directly below a folder."""
+    hpath, fs = _hadoop_path(path)
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
+def read_text(path: str) -> str:
+    """A small text file, on whatever file system the path names."""
+    hpath, fs = _hadoop_path(path)
+    stream = fs.open(hpath)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
+
+
+def write_text(path: str, text: str) -> None:
+    """Write a small text file that must not exist yet."""
+    hpath, fs = _hadoop_path(path)
+    stream = fs.create(hpath, False)
+    try:
+        stream.write(text.encode("utf-8"))
+    finally:
+        stream.close()
+
+
+def move_file(source: str, target: str) -> bool:
+    """Rename a file unless the target exists; tells whether it was renamed."""
+    hsource, fs = _hadoop_path(source)
+    htarget, _ = _hadoop_path(target)
+    return not fs.exists(htarget) and bool(fs.rename(hsource, htarget))
+
+
+def file_marks(path: str) -> list[str]:
+    """Name, size and change time of every file at or below a path, in order."""
+    hpath, fs = _hadoop_path(path)
+    files, found = fs.listFiles(hpath, True), []
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath().getName()} {status.getLen()} {status.getModificationTime()}")
+    return sorted(found)
+
+
 _scopes = threading.local()
 
 
