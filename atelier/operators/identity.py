@@ -57,3 +57,35 @@ def connected_customers(rows: DataFrame) -> DataFrame:
         "cluster_key",
         F.coalesce(F.col("cluster_size"), F.lit(1)).cast("long").alias("cluster_size"),
     )
+
+
+def surviving_customers(customer: DataFrame) -> DataFrame:
+    """One row per person held by several customer rows, for each of these rows: its survivor.
+
+    Rows are one person when their emails are equal but for surrounding white space and
+    letter case.  The row with the greatest email and then name (by code point, NULL
+    lowest) survives, and of equal ones that with the smallest id.  Returns
+    ``customer_id``, ``survivor_id`` and ``records`` (rows of the person).
+    """
+    keyed = customer.select("customer_id", "customer_email", "customer_name",
+                            email_key(F.col("customer_email")).alias("key")).where(F.col("key") != "")
+    best = F.max(F.struct("customer_email", "customer_name", (-F.col("customer_id")).alias("id")))
+    persons = keyed.groupBy("key").agg((-best["id"]).alias("survivor_id"), F.count(F.lit(1)).alias("records"))
+    return keyed.join(persons.where(F.col("records") > 1), "key").select("customer_id", "survivor_id", "records")
+
+
+def merge_customers(customer: DataFrame, fact: DataFrame, survivors: DataFrame, stamp) -> tuple[DataFrame, DataFrame]:
+    """The customers without merged rows, and the fact with its orders moved to the survivors.
+
+    Moved orders get the load stamp ``stamp``, so that a later refresh recomputes the
+    survivors.  No order is dropped, even when two now have the same match key.
+    """
+    moved = survivors.where(F.col("customer_id") != F.col("survivor_id")).select("customer_id", "survivor_id")
+    kept = customer.join(moved, "customer_id", "left_anti")
+    is_moved = F.col("survivor_id").isNotNull()
+    orders = (
+        fact.join(moved, "customer_id", "left")
+        .withColumn("customer_id", F.coalesce("survivor_id", "customer_id"))
+        .withColumn("load_dttm", F.when(is_moved, stamp).otherwise(F.col("load_dttm")))
+    )
+    return kept.select(*customer.columns), orders.select(*fact.columns)

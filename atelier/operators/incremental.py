@@ -117,37 +117,45 @@ def customer_history(detail: DataFrame, changed_customers: DataFrame) -> DataFra
     return detail.join(changed_customers.select("customer_id"), "customer_id", "left_semi")
 
 
-def _with_existing_ids(report: DataFrame, rows: DataFrame, customers: DataFrame,
+def _with_existing_ids(report: DataFrame, rows: DataFrame, owners: DataFrame, owner: str = "customer_id",
                        highest_id: int | None = None) -> DataFrame:
     """Rows with the report's id for pairs it already holds and new ids for the rest.
 
-    Only the ids of the given customers are looked up: the semi-join against that
+    Only the ids of the given owners are looked up: the semi-join against that
     (usually small) set runs before the lookup join, so the whole report's keys are
     never shuffled for it.
     """
-    ids = report.join(customers.select("customer_id"), "customer_id", "left_semi").select(*schemas.REPORT_KEY, "id")
-    matched = stage(rows.join(ids, schemas.REPORT_KEY, "left"), "report_rows")
+    key = [owner, "report_period"]
+    ids = report.join(owners.select(owner), owner, "left_semi").select(*key, "id")
+    matched = stage(rows.join(ids, key, "left"), "report_rows")
     kept_ids = matched.where(F.col("id").isNotNull())
     base = max_long(report, "id") if highest_id is None else highest_id
-    fresh = assign_ids(matched.where(F.col("id").isNull()).drop("id"), schemas.REPORT_KEY, "id", base=base)
-    return kept_ids.select(*schemas.REPORT_COLUMNS).unionByName(fresh.select(*schemas.REPORT_COLUMNS))
+    fresh = assign_ids(matched.where(F.col("id").isNull()).drop("id"), key, "id", base=base)
+    return kept_ids.select(*report.columns).unionByName(fresh.select(*report.columns))
 
 
-def replace_customers(report: DataFrame, rows: DataFrame, customers: DataFrame,
-                      highest_id: int | None = None) -> DataFrame:
-    """The report with every row of ``customers`` replaced by ``rows``, keeping pair ids.
+def replace_owners(report: DataFrame, rows: DataFrame, owners: DataFrame, owner: str,
+                   highest_id: int | None = None) -> DataFrame:
+    """The report with every row of ``owners`` replaced by ``rows``, keeping the ids of owner and month.
 
-    ``highest_id`` is the highest id already given, for a report that is only a part of the whole.
+    ``owner`` is the id column the report is kept by.  ``highest_id`` is the highest id
+    already given, for a report that is only a part of the whole.
     """
-    kept = report.join(customers.select("customer_id"), "customer_id", "left_anti")
-    return kept.select(*schemas.REPORT_COLUMNS).unionByName(_with_existing_ids(report, rows, customers, highest_id))
+    kept = report.join(owners.select(owner), owner, "left_anti")
+    return kept.select(*report.columns).unionByName(_with_existing_ids(report, rows, owners, owner, highest_id))
+
+
+def replace_customers(report: DataFrame, rows: DataFrame, customers: DataFrame,
+                      highest_id: int | None = None) -> DataFrame:
+    """``replace_owners`` for the customer report."""
+    return replace_owners(report.select(*schemas.REPORT_COLUMNS), rows, customers, "customer_id", highest_id)
 
 
 def upsert_pairs(report: DataFrame, rows: DataFrame) -> DataFrame:
     """The report with each (customer, month) of ``rows`` replaced or added, keeping ids."""
     kept = report.join(rows.select(*schemas.REPORT_KEY), schemas.REPORT_KEY, "left_anti")
     customers = rows.select("customer_id").distinct()
-    return kept.select(*schemas.REPORT_COLUMNS).unionByName(_with_existing_ids(report, rows, customers))
+    return kept.select(*report.columns).unionByName(_with_existing_ids(report, rows, customers))
 
 
 def append_rows(report_path: str, rows: DataFrame) -> DataFrame:

@@ -5,15 +5,13 @@ lifetime value, platform income, order count, average price, median lead time,
 favourite category (per month) and favourite craftsman (all time), and order
 counts by status.
 
-Plan shape.  The reportable orders are aggregated once, map side, to a fine grain
-(customer, month, craftsman, category, status, lead time).  The three consumers --
-monthly metrics, category ranking and craftsman ranking -- read that one persisted
-aggregate, so the fact is scanned and star-joined once.  Rankings
-are ``min(struct(-count, tie-break))`` aggregates rather than windows, so they get
+Plan shape.  The reportable orders, cut to seven columns, are persisted for the three
+consumers -- monthly metrics, category ranking and craftsman ranking -- so the fact is
+scanned and star-joined once.  Rankings are ``min(struct(-count, tie-break))`` aggregates rather than windows, so they get
 partial aggregation and a customer with a third of all orders never lands whole in
 one task.  Lifetime value is a window sum over the customer's (at most a few dozen)
-monthly rows.  The exact median is Spark's ``percentile`` weighted by the grain's
-counts; its buffer holds distinct lead times, which are bounded by the time span.
+monthly rows.  The exact median is Spark's ``percentile``; its buffer holds distinct
+lead times, which are bounded by the time span.
 """
 
 from __future__ import annotations
@@ -261,7 +259,8 @@ def craftsman_report(fact: DataFrame, craftsman: DataFrame, customer: DataFrame,
     """One row per craftsman and month of order creation, the seller-side twin of the report.
 
     Orders are those of ``order_detail``.  The platform takes 10% of the month's
-    spend, rounded to cents, and the craftsman the rest; the average price, the
+    spend, rounded to cents, and the craftsman the rest; orders without a price enter
+    neither sums nor the average, which are 0 if no price is known.  The average price, the
     median lead time, the favourite category (ties to the smallest, NULL last) and
     the status counts follow the customer report's rules.  Distinct customers are a
     two-level aggregation on (craftsman, month, customer), so the hot craftsman's
@@ -279,7 +278,8 @@ def craftsman_report(fact: DataFrame, craftsman: DataFrame, customer: DataFrame,
 def _craftsman_rows(orders: DataFrame, craftsman: DataFrame) -> DataFrame:
     status = F.col("order_status")
     monthly = orders.groupBy("craftsman_id", "report_period").agg(
-        F.sum("product_price").alias("month_spend"),
+        F.coalesce(F.sum("product_price"), F.lit(0)).cast("decimal(25,2)").alias("month_spend"),
+        F.count("product_price").alias("priced_orders"),
         F.count(F.lit(1)).alias("count_month_orders"),
         F.countDistinct("customer_id").alias("count_month_customers"),
         F.percentile("lead_time_days", F.lit(0.5)).alias("median_raw"),
@@ -307,11 +307,13 @@ def _craftsman_rows(orders: DataFrame, craftsman: DataFrame) -> DataFrame:
         .select(
             "craftsman_id",
             *CRAFTSMAN_ATTRS,
-            (F.col("month_spend") - C.platform_income("month_spend")).cast("decimal(15,2)").alias("craftsman_money"),
-            C.platform_income("month_spend").cast("decimal(15,2)").alias("platform_money"),
+            (F.col("month_spend") - C.platform_income("month_spend")).cast("decimal(15,2)")
+            .alias("craftsman_income_month"),
+            C.platform_income("month_spend").cast("decimal(15,2)").alias("platform_income_month"),
             "count_month_orders",
             "count_month_customers",
-            C.exact_average("month_spend", "count_month_orders").cast("decimal(10,2)").alias("avg_month_price_order"),
+            C.exact_average("month_spend", F.greatest("priced_orders", F.lit(1))).cast("decimal(10,2)")
+            .alias("avg_month_price_order"),
             C.fail_when(median > C.SMALLINT_MAX, "median lead time does not fit smallint", median)
             .cast("smallint")
             .alias("median_month_order_lead_time_days"),

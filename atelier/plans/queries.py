@@ -9,6 +9,7 @@ defaults and can be passed as keywords.
 
 from __future__ import annotations
 
+import datetime
 import time
 from functools import reduce
 
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atelier import schemas
+from atelier.operators import affinity, audience, reconcile
 from atelier.operators import consolidate as cons
 from atelier.operators import identity as ident
 from atelier.operators import incremental as inc
@@ -547,3 +549,41 @@ def backfill_months(spark: SparkSession, data_dir: str, months: tuple[str, ...]
     before = scheduled.create_tables(tables, Warehouse.in_folder(data_dir))
     scheduled.backfill_months(tables, ld.read_checked_feeds(spark, data_dir), list(months), utc_micros(batch_time))
     return scheduled.orders_with_rewritten(tables, before)
+
+
+# ---------------------------------------------------------------- customers and craftsmen
+
+
+def similar_craftsmen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each craftsman the ten others whose customers overlap most."""
+    return affinity.similar_craftsmen(order_detail(spark, data_dir))
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers by their first month: how many order in each later month, and their spending by then."""
+    return audience.customer_retention(order_detail(spark, data_dir))
+
+
+def next_month_buyers(spark: SparkSession, data_dir: str,
+                      target_months: tuple[str, ...] = ("2026-11-01", "2026-12-01")) -> DataFrame:
+    """Each customer's chance to order in the target months, from the orders before them."""
+    months = [datetime.date.fromisoformat(m) for m in target_months]
+    return audience.next_month_buyers(order_detail(spark, data_dir), months)
+
+
+def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every order row of the feeds: loaded, superseded, rejected or orphaned."""
+    return reconcile.feed_reconciliation(read_feeds(spark, data_dir))
+
+
+def merge_duplicate_customers(spark: SparkSession, data_dir: str, batch_time: str = BATCH_TIME) -> DataFrame:
+    """The customer report after a load and the merge of customers who are one person."""
+    out = fresh_dir(spark, "merge_duplicate_customers")
+    loaded = ld.load_warehouse(spark, ld.read_checked_feeds(spark, data_dir), Warehouse.in_folder(data_dir),
+                               f"{out}/loaded", utc_micros(batch_time))
+    merged = reporting.merge_duplicate_customers(spark, loaded, f"{out}/merged", utc_micros(batch_time))
+    report = read_report(spark, reporting.build_customer_report(spark, merged.warehouse, f"{out}/report").report)
+    records = spark.read.parquet(merged.id_map).where("customer_id = survivor_id").select("customer_id", "records")
+    return report.drop("id").join(records, "customer_id", "left").select(
+        *schemas.REPORT_VALUE_COLUMNS, F.coalesce("records", F.lit(1)).cast("long").alias("merged_records")
+    )

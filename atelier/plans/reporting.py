@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from atelier import schemas
 from atelier.operators import incremental as inc
 from atelier.operators import report as rep
+from atelier.operators.identity import merge_customers, surviving_customers
 from atelier.operators.keys import assign_ids
-from atelier.session import broadcast_if_small, max_micros, scratch_scope, stage
+from atelier.session import broadcast_if_small, max_micros, scratch_scope, stage, ts_lit
 from atelier.sources.tables import (
     Warehouse,
     WarehouseFrames,
@@ -123,3 +124,56 @@ def _refresh(spark, warehouse, report_path, log_path, out_report_path, stop_befo
     if append_log:
         append_load_log(spark, log_path, following)
     return RefreshOutput(out_report_path, log_path, watermark, following)
+
+
+def build_craftsman_report(spark: SparkSession, warehouse: Warehouse, out_path: str) -> DataFrame:
+    """Write the whole craftsman report, numbered by craftsman and month."""
+    t = warehouse.tables(spark)
+    with scratch_scope():
+        rows = rep.craftsman_report(t.f_order, t.d_craftsman, t.d_customer, t.d_product)
+        numbered = assign_ids(rows, ["craftsman_id", "report_period"], "id")
+        return write_table(numbered.select("id", *rows.columns), out_path)
+
+
+def refresh_craftsman_report(spark: SparkSession, warehouse: Warehouse, report_path: str, log_path: str,
+                             out_report_path: str) -> DataFrame:
+    """Recompute the craftsmen with an order changed since the logged watermark, then log the refresh.
+
+    Their rows are computed from their full history and replace the old ones; every
+    craftsman and month that had a row keeps its id.
+    """
+    refuse_same_location([report_path, log_path], [out_report_path])
+    with scratch_scope():
+        t = warehouse.tables(spark)
+        watermark = inc.read_watermark(read_log(spark, log_path))
+        delta = inc.changed_orders(t.f_order, t.d_craftsman, t.d_customer, t.d_product, watermark)
+        delta = stage(delta.select("craftsman_id", F.greatest(*inc.STAMPS).alias("newest")), "craftsman_delta")
+        newest = max_micros(delta, "newest")
+        changed, _ = broadcast_if_small(delta.select("craftsman_id").distinct())
+        history = t.f_order.join(changed, "craftsman_id", "left_semi")
+        rows = rep.craftsman_report(history, t.d_craftsman, t.d_customer, t.d_product)
+        report = spark.read.parquet(report_path)
+        refreshed = write_table(inc.replace_owners(report, rows, changed, "craftsman_id"), out_report_path)
+        append_load_log(spark, log_path, watermark if newest is None else max(newest, watermark))
+        return refreshed
+
+
+@dataclasses.dataclass(frozen=True)
+class MergedCustomers:
+    warehouse: Warehouse
+    id_map: str
+
+
+def merge_duplicate_customers(spark: SparkSession, warehouse: Warehouse, out_dir: str,
+                              batch_micros: int) -> MergedCustomers:
+    """Write the warehouse with customers who are one person merged into one row.
+
+    The id map holds a row for every ``customer_id`` that was merged away or survived a merge.
+    """
+    t = warehouse.tables(spark)
+    survivors = write_table(surviving_customers(t.d_customer), f"{out_dir}/customer_id_map")
+    customers, orders = merge_customers(t.d_customer, t.f_order, survivors, ts_lit(batch_micros))
+    write_table(customers, f"{out_dir}/d_customer")
+    write_table(orders, f"{out_dir}/f_order")
+    merged = warehouse.replace(d_customer=f"{out_dir}/d_customer", f_order=f"{out_dir}/f_order")
+    return MergedCustomers(merged, f"{out_dir}/customer_id_map")

@@ -13,8 +13,8 @@ WITH detail AS (
 ),
 monthly AS (
     SELECT craftsman_id, report_period,
-           CAST(round(sum(product_price) * 100) AS BIGINT) AS cents,
-           count(*) AS n,
+           coalesce(CAST(round(sum(product_price) * 100) AS BIGINT), 0) AS cents,
+           greatest(count(product_price), 1) AS priced, count(*) AS n,
            count(DISTINCT customer_id) AS customers,
            quantile_cont(lead_time_days, 0.5) AS median_raw,
            count(*) FILTER (WHERE order_status = 'created') AS c_created,
@@ -31,11 +31,11 @@ categories AS (
     FROM detail GROUP BY craftsman_id, report_period, product_type
 )
 SELECT m.craftsman_id, k.craftsman_name, k.craftsman_address, k.craftsman_birthday, k.craftsman_email,
-       CAST((m.cents - (m.cents + 5) // 10) * 0.01 AS DECIMAL(15,2)) AS craftsman_money,
-       CAST(((m.cents + 5) // 10) * 0.01 AS DECIMAL(15,2)) AS platform_money,
+       CAST((m.cents - (m.cents + 5) // 10) * 0.01 AS DECIMAL(15,2)) AS craftsman_income_month,
+       CAST(((m.cents + 5) // 10) * 0.01 AS DECIMAL(15,2)) AS platform_income_month,
        CAST(m.n AS BIGINT) AS count_month_orders,
        CAST(m.customers AS BIGINT) AS count_month_customers,
-       CAST(((2 * m.cents + m.n) // (2 * m.n)) * 0.01 AS DECIMAL(10,2)) AS avg_month_price_order,
+       CAST(((2 * m.cents + m.priced) // (2 * m.priced)) * 0.01 AS DECIMAL(10,2)) AS avg_month_price_order,
        CAST(round_even(m.median_raw, 0) AS SMALLINT) AS median_month_order_lead_time_days,
        t.product_type AS top_month_product_category,
        CAST(m.c_created AS BIGINT) AS count_month_order_created,
