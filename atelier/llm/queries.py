@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from atelier.llm.near_duplicates import near_duplicates
 from atelier.llm.quality import learn_quality, score_quality
 from atelier.llm.repeated_passages import drop_repeated_passages
 from atelier.llm.sharding import balanced_shards
+from atelier.llm.token_alignment import align_tokenizers, link_strengths
+from atelier.session import stage
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -90,3 +94,24 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers correspond in each document, and how usual these links are.
+
+    The tokenizers' files are in ``tokenizer_dir``, by default the folder named by TOKENIZER_DIR.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    aligned = align_tokenizers(_table(spark, data_dir, "documents"), f"{folder}/byte_bpe_50k.json",
+                               f"{folder}/piece_bpe_32k.model")
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    stored = stage(
+        aligned.select(F.monotonically_increasing_id().alias("row"), "doc_id", "n_a", "n_b", "n_groups",
+                       digest.alias("groups_sha256"), "pairs", "times"),
+        "aligned_documents",
+    )
+    return stored.join(link_strengths(stored), "row", "left").select(
+        "doc_id", "n_a", "n_b", "n_groups", (F.col("n_a") + F.col("n_b") - F.col("n_groups")).alias("n_links"),
+        F.coalesce("n_best", F.lit(0)).alias("n_best"), F.coalesce("count_sum", F.lit(0)).alias("count_sum"),
+        "groups_sha256",
+    )
