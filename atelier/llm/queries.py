@@ -15,6 +15,7 @@ from atelier.llm.line_dedup import drop_repeated_lines
 from atelier.llm.mixing import mix_sources
 from atelier.llm.near_duplicates import near_duplicates
 from atelier.llm.quality import learn_quality, score_quality
+from atelier.llm.quality_rules import apply_rules, measure_texts, order_rules
 from atelier.llm.repeated_passages import drop_repeated_passages
 from atelier.llm.sharding import balanced_shards
 from atelier.llm.token_alignment import align_tokenizers, link_strengths
@@ -115,3 +116,14 @@ def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str |
         F.coalesce("n_best", F.lit(0)).alias("n_best"), F.coalesce("count_sum", F.lit(0)).alias("count_sum"),
         "groups_sha256",
     )
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The measures of every document and whether it passes all quality rules."""
+    docs = _table(spark, data_dir, "documents")
+    judged = apply_rules(measure_texts(docs), order_rules(docs))
+    base_failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        base_failed.alias("base_failed"), F.col("failed_rule").isNull().alias("kept"), "failed_rule",
+    )
