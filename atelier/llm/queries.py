@@ -53,7 +53,9 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 400-byte strings that occur more than once."""
-    return drop_repeated_passages(_table(spark, data_dir, "documents"), length=400).drop("kept")
+    found = drop_repeated_passages(_table(spark, data_dir, "documents"), length=400)
+    # A passage may end inside a character; what is left of one is shown as U+FFFD.
+    return found.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string"))).drop("kept")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

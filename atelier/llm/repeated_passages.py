@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from atelier.llm import text
-from atelier.session import stage
+from atelier.session import broadcast_if_small, stage
 
 GRAM_DOUBLINGS = 7
 GRAM = 1 << GRAM_DOUBLINGS
@@ -135,16 +135,21 @@ def _finer_ranges(length: int, grain: int):
 
 
 def _settle(ranges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Ranges whose bytes all occur again, and one of each kind of range that may share passages with others."""
+    """Ranges whose bytes all occur again, and one of each kind of range that may share passages with others.
+
+    The hashes that repeat are few next to all ranges; when they are, no range is shuffled to find
+    its own.  Equal ranges collapse before their shuffle either way.
+    """
     whole = ranges.groupBy("whole").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("whole")
-    repeated = ranges.join(whole, "whole", "left_semi").select("row", "low", "high")
+    repeated = ranges.join(broadcast_if_small(whole)[0], "whole", "left_semi").select("row", "low", "high")
     near = ranges.groupBy("near").agg(F.min("whole").alias("_a"), F.max("whole").alias("_b")).where("_a <> _b")
-    kinds = (
-        ranges.join(near.select("near"), "near", "left_semi")
-        .groupBy("near", "whole")
-        .agg(F.min(F.struct("row", "anchor", "low", "high")).alias("piece"))
-    )
-    return repeated, kinds.select(F.col("piece.row").alias("row"), "piece")
+    near, small = broadcast_if_small(near.select("near"))
+
+    def kinds(of: DataFrame) -> DataFrame:
+        return of.groupBy("near", "whole").agg(F.min(F.struct("row", "anchor", "low", "high")).alias("piece"))
+
+    found = kinds(ranges.join(near, "near", "left_semi")) if small else kinds(ranges).join(near, "near", "left_semi")
+    return repeated, found.select(F.col("piece.row").alias("row"), "piece")
 
 
 def _cut(length: int):
