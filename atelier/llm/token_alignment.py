@@ -13,12 +13,12 @@ number at a time; most texts are one part and need no joining.
 
 A tokenizer may be started anew only where that can not change its tokens.  Both may
 before a single space between two other characters; the byte-level one also between an
-ASCII letter and a punctuation mark.  As texts repeat their words, each task keeps the
-tokens of the words it has seen.
+ASCII letter and a punctuation mark.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -33,13 +33,14 @@ from atelier.session import broadcast_if_small, stage
 
 PART_CHARACTERS = 1 << 18
 JOINED_AT_ONCE = 16
-CACHED_TOKENS = 4_000_000
 OUTPUT_BYTES = 32 << 20
 
 _SPACE = re.compile(r"(?<=\S) (?=\S)")
 _SPACE_OR_MARK = re.compile(r"(?<=\S) (?=\S)|(?<=[A-Za-z])(?=[,.;:!?)\"-])")
 
 
+Tokens = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]  # ids and ends of A, ids and ends of B
+
 # ---------------------------------------------------------------- the two tokenizers
 
 
@@ -51,21 +52,33 @@ def _byte_letters() -> dict[str, int]:
 
 
 class ByteLevelTokenizer:
-    """A byte-level BPE from a ``tokenizers`` JSON file."""
+    """A byte-level BPE from a ``tokenizers`` JSON file whose ids follow the order of its merges.
 
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
+    ``tiktoken``, which needs that order, gives the same tokens several times faster.
+    """
 
-        self.model = Tokenizer.from_file(path)
-        self.model.encode_special_tokens = True
+    PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+    def __init__(self, path: str):
+        import tiktoken
+
+        with open(path, encoding="utf-8") as file:
+            stored = json.load(file)
+        model, special = stored["model"], {t["id"] for t in stored["added_tokens"]}
+        merged = [m if isinstance(m, str) else " ".join(m) for m in model["merges"]]
+        ids = [model["vocab"][m.replace(" ", "")] for m in merged]
+        if ids != sorted(ids):
+            raise ValueError(f"the ids of {path} do not follow the order of its merges")
         letters = _byte_letters()
-        self.size = self.model.get_vocab_size()
+        ranks = {bytes(letters[c] for c in t): i for t, i in model["vocab"].items() if i not in special}
+        self.model = tiktoken.Encoding("byte-level", pat_str=self.PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.size = max(ranks.values()) + 1
         self.bytes = [b""] * self.size
-        for token, i in self.model.get_vocab().items():
-            self.bytes[i] = bytes(letters.get(c, 0) for c in token)
+        for token, i in ranks.items():
+            self.bytes[i] = token
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.model.encode_batch(texts, add_special_tokens=False)]
+    def encode(self, text: str) -> list[int]:
+        return self.model.encode_ordinary(text)
 
 
 class PieceTokenizer:
@@ -81,59 +94,29 @@ class PieceTokenizer:
             for i, p in enumerate(self.model.id_to_piece(list(range(self.size))))
         ]
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        """Tokens of texts that begin with a space, which the model adds itself."""
-        return self.model.encode([t[1:] for t in texts], num_threads=1)
+    def encode(self, text: str) -> list[int]:
+        """Tokens of a text that begins with a space, which the model adds itself."""
+        return self.model.encode(text[1:], num_threads=1)
 
 
-class WordTokens:
-    """The tokens of a text's words as arrays, each different word tokenized once."""
+class Side:
+    """One tokenizer's tokens as arrays."""
 
     def __init__(self, tokenizer):
         self.tokenizer = tokenizer
         self.lengths = np.array([len(b) for b in tokenizer.bytes], np.int64)
-        self._clear()
-
-    def _clear(self) -> None:
-        self.places: dict[str, int] = {}
-        self.ids = np.empty(0, np.int64)
-        self.starts = np.zeros(1, np.int64)
-        self.right = np.empty(0, bool)
-
-    def _learn(self, words: list[str]) -> None:
-        if len(self.ids) > CACHED_TOKENS:
-            self._clear()
-        fresh = list(set(words).difference(self.places))
-        if not fresh:
-            return
-        tokens = self.tokenizer.encode(fresh)
-        known = self.tokenizer.bytes
-        right = [b"".join([known[i] for i in ids]) == w.encode() for w, ids in zip(fresh, tokens, strict=True)]
-        self.places.update(zip(fresh, range(len(self.places), len(self.places) + len(fresh)), strict=True))
-        self.ids = np.concatenate([self.ids, *[np.array(t, np.int64) for t in tokens]])
-        ends = self.starts[-1] + np.cumsum([len(t) for t in tokens])
-        self.starts = np.concatenate([self.starts, ends])
-        self.right = np.concatenate([self.right, right])
 
     def __call__(self, text: str, start: int) -> tuple[np.ndarray, np.ndarray] | None:
-        """Ids and end bytes of a text that begins at byte ``start``; None if tokens don't spell it."""
-        if not text:
-            return np.empty(0, np.int64), np.empty(0, np.int64)
-        words = _SPACE.split(text)
-        words[1:] = [" " + w for w in words[1:]]
-        self._learn(words)
-        places = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
-        if not self.right[places].all():
+        """Ids and end bytes of a text that begins at byte ``start``; None if the tokens don't spell it."""
+        ids = self.tokenizer.encode(text) if text else []
+        if b"".join(map(self.tokenizer.bytes.__getitem__, ids)) != text.encode():
             return None
-        first, count = self.starts[places], self.starts[places + 1] - self.starts[places]
-        before = np.cumsum(count) - count
-        ids = self.ids[np.repeat(first - before, count) + np.arange(int(count.sum()))]
+        ids = np.array(ids, np.int64)
         return ids, start + np.cumsum(self.lengths[ids])
 
 
 # ---------------------------------------------------------------- fragments
 
-Tokens = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]  # ids and ends of A, ids and ends of B
 NOTHING: Tokens = tuple(np.empty(0, np.int64) for _ in range(4))
 
 
@@ -167,25 +150,37 @@ class Aligner:
         # Each id as written inside and at the end of its side of a group.
         self.written = [f"{i}{mark}" for n, marks in ((size_a, ",|"), (size_b, ",;")) for mark in marks for i in range(n)]
 
-    def _closed(self, tokens: Tokens, common: np.ndarray) -> Fragment:
-        """Tokens that begin at a cut and end at the last of their common ends, in groups."""
+    def _closed(self, tokens: Tokens) -> Fragment:
+        """Tokens of both sides that begin at one byte and end at another, in groups."""
         a, a_ends, b, b_ends = tokens
-        if not len(common):
+        if not len(a):
             return Fragment(NOTHING, True)
-        last_a, last_b = np.isin(a_ends, common), np.isin(b_ends, common)
-        codes = np.concatenate([a + last_a * self.size_a, b + 2 * self.size_a + last_b * self.size_b])
-        group = np.concatenate([2 * np.searchsorted(common, a_ends), 2 * np.searchsorted(common, b_ends) + 1])
-        order = np.argsort(group, kind="stable")
+        base = min(a_ends[0], b_ends[0])
+        a_ends, b_ends = a_ends - base, b_ends - base
+        ends_a, ends_b = np.zeros((2, int(a_ends[-1]) + 1), bool)
+        ends_a[a_ends] = ends_b[b_ends] = True
+        common = ends_a & ends_b
+        through_a, through_b, group = (np.cumsum(x, dtype=np.int64) for x in (ends_a, ends_b, common))
+        last_a, last_b = common[a_ends], common[b_ends]
+        # Each side's tokens of a group follow all tokens of earlier groups, and B's also those of A.
+        before_b = np.concatenate([[0], through_b[common]])
+        codes = np.empty(len(a) + len(b), np.int64)
+        codes[np.arange(len(a)) + before_b[group[a_ends] - last_a]] = a + last_a * self.size_a
+        codes[np.arange(len(b)) + through_a[common][group[b_ends] - last_b]] = b + 2 * self.size_a + last_b * self.size_b
         # Between neighbouring ends of either kind lies exactly one pair of overlapping tokens.
-        ends = np.union1d(a_ends, b_ends)
-        links = (a[np.searchsorted(a_ends, ends)] << 32) | b[np.searchsorted(b_ends, ends)]
-        pairs, times = np.unique(links, return_counts=True)
-        text = "".join(map(self.written.__getitem__, codes[order].tolist()))
-        return Fragment(NOTHING, True, NOTHING, text, (len(a), len(b), len(common)), pairs, times)
+        ends = np.flatnonzero(ends_a | ends_b)
+        links = (a[through_a[ends] - ends_a[ends]] << 32) | b[through_b[ends] - ends_b[ends]]
+        links.sort()
+        new = np.flatnonzero(np.concatenate([[True], links[1:] != links[:-1]]))
+        times = np.diff(np.append(new, len(links)))
+        text = "".join(map(self.written.__getitem__, codes.tolist()))
+        return Fragment(NOTHING, True, NOTHING, text, (len(a), len(b), int(group[-1])), links[new], times)
 
     def fragment(self, tokens: Tokens, from_cut: bool = False) -> Fragment:
         """The alignment of some tokens; ``from_cut`` tells that both sides begin at a cut."""
         a, a_ends, b, b_ends = tokens
+        if from_cut and len(a) and len(b) and a_ends[-1] == b_ends[-1]:
+            return self._closed(tokens)
         common = np.intersect1d(a_ends, b_ends, assume_unique=True)
         if not len(common):
             return Fragment(NOTHING, True, tokens) if from_cut else Fragment(tokens)
@@ -196,7 +191,7 @@ class Aligner:
 
         first, last, end = int(common[0]), int(common[-1]), int(max(a_ends[-1], b_ends[-1]))
         start = -1 if from_cut else first
-        closed = self._closed(between(start, last), common if from_cut else common[1:])
+        closed = self._closed(between(start, last))
         return closed._replace(head=NOTHING if from_cut else between(-1, first), tail=between(last, end))
 
     def join(self, x: Fragment, y: Fragment) -> Fragment:
@@ -249,7 +244,7 @@ class _Task:
 
     def __init__(self, file_a: str, file_b: str):
         a, b = ByteLevelTokenizer(file_a), PieceTokenizer(file_b)
-        self.a, self.b, self.aligner = WordTokens(a), WordTokens(b), Aligner(a.size, b.size)
+        self.a, self.b, self.aligner = Side(a), Side(b), Aligner(a.size, b.size)
 
     @classmethod
     def get(cls, file_a: str, file_b: str) -> "_Task":
