@@ -57,6 +57,7 @@ class ByteLevelTokenizer:
     ``tiktoken``, which needs that order, gives the same tokens several times faster.
     """
 
+    spells_every_text = True
     PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
     def __init__(self, path: str):
@@ -64,6 +65,8 @@ class ByteLevelTokenizer:
 
         with open(path, encoding="utf-8") as file:
             stored = json.load(file)
+        if stored["normalizer"] is not None:
+            raise ValueError(f"{path} changes texts before it splits them")
         model, special = stored["model"], {t["id"] for t in stored["added_tokens"]}
         merged = [m if isinstance(m, str) else " ".join(m) for m in model["merges"]]
         ids = [model["vocab"][m.replace(" ", "")] for m in merged]
@@ -77,13 +80,15 @@ class ByteLevelTokenizer:
         for token, i in ranks.items():
             self.bytes[i] = token
 
-    def encode(self, text: str) -> list[int]:
-        return self.model.encode_ordinary(text)
+    def encode(self, text: str) -> np.ndarray:
+        return np.array(self.model.encode_ordinary(text), np.int64)
 
 
 class PieceTokenizer:
     """A SentencePiece model that puts a space before each text."""
 
+    spells_every_text = False
+
     def __init__(self, path: str):
         from sentencepiece import SentencePieceProcessor
 
@@ -94,9 +99,9 @@ class PieceTokenizer:
             for i, p in enumerate(self.model.id_to_piece(list(range(self.size))))
         ]
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """Tokens of a text that begins with a space, which the model adds itself."""
-        return self.model.encode(text[1:], num_threads=1)
+        return self.model.encode_as_numpy(text[1:]).astype(np.int64)
 
 
 class Side:
@@ -108,10 +113,10 @@ class Side:
 
     def __call__(self, text: str, start: int) -> tuple[np.ndarray, np.ndarray] | None:
         """Ids and end bytes of a text that begins at byte ``start``; None if the tokens don't spell it."""
-        ids = self.tokenizer.encode(text) if text else []
-        if b"".join(map(self.tokenizer.bytes.__getitem__, ids)) != text.encode():
-            return None
-        ids = np.array(ids, np.int64)
+        ids = self.tokenizer.encode(text) if text else np.empty(0, np.int64)
+        if not self.tokenizer.spells_every_text:
+            if b"".join(map(self.tokenizer.bytes.__getitem__, ids.tolist())) != text.encode():
+                return None
         return ids, start + np.cumsum(self.lengths[ids])
 
 
@@ -160,7 +165,7 @@ class Aligner:
         ends_a, ends_b = np.zeros((2, int(a_ends[-1]) + 1), bool)
         ends_a[a_ends] = ends_b[b_ends] = True
         common = ends_a & ends_b
-        through_a, through_b, group = (np.cumsum(x, dtype=np.int64) for x in (ends_a, ends_b, common))
+        through_a, through_b, group = (np.cumsum(x, dtype=np.int32) for x in (ends_a, ends_b, common))
         last_a, last_b = common[a_ends], common[b_ends]
         # Each side's tokens of a group follow all tokens of earlier groups, and B's also those of A.
         before_b = np.concatenate([[0], through_b[common]])

@@ -43,7 +43,7 @@ def aligned(text, tokenizers):
     sides = []
     for t in tokenizers if text else ():
         spans, end = [], 0
-        for i in t.encode(" " + text):
+        for i in t.encode(" " + text).tolist():
             spans.append((end, end := end + len(t.bytes[i]), i))
         if b"".join(t.bytes[i] for *_, i in spans) != (" " + text).encode():
             return [], [], [], Counter()
@@ -82,7 +82,7 @@ def test_joining_fragments_is_associative(tokenizers):
     for a, a_start, b, b_start in text_parts(text, 4):
         tokens = []
         for t, words, start in zip(tokenizers, (a, b), (a_start, b_start), strict=True):
-            ids = t.encode(words) if words else []
+            ids = t.encode(words).tolist() if words else []
             ends = [start := start + len(t.bytes[i]) for i in ids]
             tokens += [np.array(x, np.int64) for x in (ids, ends)]
         fragments.append(aligner.fragment(tuple(tokens), from_cut=not fragments))
