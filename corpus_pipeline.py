@@ -31,10 +31,18 @@ def _by_row(docs: DataFrame) -> DataFrame:
     return docs.withColumn("doc_id", _row_key(docs))
 
 
+def _new_name(docs: DataFrame, name: str) -> str:
+    """A column name that the documents do not have."""
+    while name.lower() in {c.lower() for c in docs.columns}:
+        name = f"_{name}"
+    return name
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents whose row keys are not among the ids of ``dropped``."""
-    keys = dropped.select(F.col("doc_id").alias("_row")).distinct()
-    return docs.withColumn("_row", _row_key(docs)).join(keys, "_row", "left_anti").select(*docs.columns)
+    row = _new_name(docs, "row")
+    keys = dropped.select(F.col("doc_id").alias(row)).distinct()
+    return docs.withColumn(row, _row_key(docs)).join(keys, row, "left_anti").select(*docs.columns)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -62,16 +70,26 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take each document as often as its source's target asks, repeats as rows of their own."""
+    row, times, copy = (_new_name(docs, name) for name in ("row", "times", "copy"))
     # Equal rows are one row here, taken as often as all of them together.
-    copies = mix_sources(_by_row(docs)).groupBy(F.col("doc_id").alias("_row")).agg(F.sum("copies").alias("_copies"))
-    rows = docs.withColumn("_row", _row_key(docs)).dropDuplicates(["_row"])
-    repeated = rows.join(copies.where("_copies > 0"), "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies")))
-    return repeated.select(*docs.columns)
+    copies = mix_sources(_by_row(docs)).groupBy(F.col("doc_id").alias(row)).agg(F.sum("copies").alias(times))
+    rows = docs.withColumn(row, _row_key(docs)).dropDuplicates([row])
+    every = F.explode(F.sequence(F.lit(1).cast("long"), times))
+    return rows.join(copies.where(F.col(times) > 0), row).withColumn(copy, every).select(*docs.columns)
 
 
 def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Deal the mixed documents into shards of nearly equal bytes."""
-    return balanced_shards(docs, SHARDS)
+    """Deal the mixed documents into shards of nearly equal bytes.
+
+    Returns the documents with all their columns and, in place of any of the same name, ``size``
+    (bytes), ``shard`` and ``slot``, the place within the shard.
+    """
+    row = _new_name(docs, "row")
+    dealt = balanced_shards(_by_row(docs), SHARDS).select(F.col("doc_id").alias(row), "size", "shard", "slot")
+    own = [c for c in docs.columns if c.lower() not in ("size", "shard", "slot")]
+    # Rows with one key are equal in every column, so each place in a shard can take any of them.
+    rows = docs.withColumn(row, _row_key(docs)).dropDuplicates([row]).select(row, *own)
+    return dealt.join(rows, row).select(*own, "size", "shard", "slot")
 
 
 STAGES = [
