@@ -294,7 +294,8 @@ def align_tokenizers(docs: DataFrame, file_a: str, file_b: str, part_characters:
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    long = F.length("text") >= part_characters
+    length = F.length("text")
+    longest = texts.agg(F.max(length)).first()[0] or 0
     result = _RESULT.format(id=id_type)
     out = _arrow_schema(texts.sparkSession.createDataFrame([], result).schema)
 
@@ -303,13 +304,17 @@ def align_tokenizers(docs: DataFrame, file_a: str, file_b: str, part_characters:
 
         def rows():
             for batch in batches:
-                for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                    yield _result(doc_id, task.fragment(t := " " + text.as_py(), 0, t, 0, True) if len(text.as_py()) else None)
+                for doc_id, text in zip(batch.column(0).to_pylist(), map(pa.Scalar.as_py, batch.column(1)), strict=True):
+                    spaced = " " + text
+                    yield _result(doc_id, task.fragment(spaced, 0, spaced, 0, True) if text else None)
 
         yield from _rows_out(rows(), out)
 
-    short = texts.where(~long).mapInArrow(whole, result)
-    return short.unionByName(_align_long(texts.where(long), id_type, file_a, file_b, part_characters))
+    if longest < part_characters:
+        return texts.mapInArrow(whole, result)
+    short = texts.where(length < part_characters).mapInArrow(whole, result)
+    long = texts.where(length >= part_characters)
+    return short.unionByName(_align_long(long, id_type, file_a, file_b, part_characters, longest))
 
 
 def _result(doc_id, f: Fragment | None) -> tuple:
@@ -318,7 +323,8 @@ def _result(doc_id, f: Fragment | None) -> tuple:
     return doc_id, *f.counts, f.text[:-1], f.pairs, f.times, len(f.text) + 16 * len(f.pairs)
 
 
-def _align_long(texts: DataFrame, id_type: str, file_a: str, file_b: str, part_characters: int) -> DataFrame:
+def _align_long(texts: DataFrame, id_type: str, file_a: str, file_b: str, part_characters: int,
+                longest: int) -> DataFrame:
     """Long texts: parts are dealt out to all tasks, aligned, and joined in a tree."""
     spark = texts.sparkSession
     parts = f"row long, doc_id {id_type}, part long, a string, a_start long, b string, b_start long"
@@ -371,7 +377,6 @@ def _align_long(texts: DataFrame, id_type: str, file_a: str, file_b: str, part_c
         return pd.DataFrame([packed(first.row, first.doc_id, first.part // JOINED_AT_ONCE, whole)], columns=names)
 
     numbered = texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    longest = texts.agg(F.max(F.length("text"))).first()[0] or 0
     level = numbered.mapInArrow(cut, parts).repartition("row", "part").mapInArrow(align, pieces)
     count = longest // part_characters + 2
     while count > 1:
