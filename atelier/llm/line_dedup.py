@@ -22,10 +22,17 @@ from atelier.session import stage
 WINDOWS = {2: (6, 32), 3: (12, 32), 4: (16, 32), 5: (20, 16)}
 
 
+def _row() -> Column:
+    """Tells rows with one doc_id apart by their texts."""
+    return F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string")).alias("row")
+
+
 def _lines(docs: DataFrame) -> DataFrame:
-    """Every line with a visible character: doc_id, line_no, its normalised text and that text's hash."""
-    exploded = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split("text", "\n")).alias("line_no", "raw"))
-    normal = exploded.select("doc_id", "line_no", F.lower(F.trim(F.col("raw"), F.lit(" \t\r\v\f"))).alias("line"))
+    """Every line with a visible character: doc_id, row, line_no, its normalised text and that text's hash."""
+    exploded = docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"), _row(), F.posexplode(F.split("text", "\n")).alias("line_no", "raw")
+    )
+    normal = exploded.select("doc_id", "row", "line_no", F.lower(F.trim(F.col("raw"), F.lit(" \t\r\v\f"))).alias("line"))
     return normal.where("line <> ''").withColumn("node", F.xxhash64("line"))
 
 
@@ -55,10 +62,12 @@ def _bucket_rows(lines: DataFrame, percent: int) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame, percent: int = 85) -> DataFrame:
-    """The lines (doc_id, line_no from 0) of ``docs`` that repeat an earlier one, exactly or nearly.
+    """The lines (row, line_no from 0) of ``docs`` that repeat an earlier one, exactly or nearly.
 
     Two lines are alike if the edits between them are at most ``100 - percent`` per cent of the
-    longer one's characters.  Earlier means a smaller doc_id, then a smaller line number.  Blank lines never count; rows without an id or a text have no lines.
+    longer one's characters.  Earlier means a smaller doc_id, then among rows with one doc_id the
+    order of ``row``, a hash of id and text, then a smaller line number.  Blank lines never count; rows
+    without an id or a text have no lines.
     """
     lines = _lines(docs.where("doc_id IS NOT NULL"))
     buckets = stage(shared_buckets(stage(_bucket_rows(lines, percent), "line_windows")), "line_buckets")
@@ -85,30 +94,31 @@ def repeated_lines(docs: DataFrame, percent: int = 85) -> DataFrame:
     # Shared windows leave few pairs that are no links, so the final comparison may begin early.
     groups = linked_groups(buckets, confirm, may_link, least_gain=50)
     places = stage(
-        lines.select("node", "doc_id", "line_no")
+        lines.select("node", "doc_id", "row", "line_no")
         .join(groups.where("node <> component"), "node", "left")
-        .select(F.coalesce("component", "node").alias("component"), "doc_id", "line_no"),
+        .select(F.coalesce("component", "node").alias("component"), "doc_id", "row", "line_no"),
         "line_places",
     )
     firsts = places.groupBy("component").agg(
-        F.min(F.struct("doc_id", "line_no")).alias("first"), F.count(F.lit(1)).alias("n")
+        F.min(F.struct("doc_id", "row", "line_no")).alias("first"), F.count(F.lit(1)).alias("n")
     )
     repeated = places.join(firsts.where("n > 1"), "component")
-    return repeated.where(F.struct("doc_id", "line_no") > F.col("first")).select("doc_id", "line_no")
+    return repeated.where(F.struct("doc_id", "row", "line_no") > F.col("first")).select("row", "line_no")
 
 
 def drop_repeated_lines(docs: DataFrame, percent: int = 85) -> DataFrame:
     """Take repeated lines out of the documents.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  Returns one row per row of
-    ``docs``: doc_id, n_lines, n_removed and text, the lines kept.  A NULL text stays NULL.
+    ``docs``: doc_id, n_lines, n_removed and text, the lines kept.  A NULL text stays NULL.  Rows may
+    share a doc_id; rows equal in id and text count as one and lose the same lines.
     """
-    removed = repeated_lines(docs, percent).groupBy("doc_id").agg(F.collect_set("line_no").alias("removed"))
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    removed = repeated_lines(docs, percent).groupBy("row").agg(F.collect_set("line_no").alias("removed"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), _row())
     lines = F.split("text", "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("removed"))
     shortened = F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
-    return rows.join(removed, "doc_id", "left").select(
+    return rows.join(removed, "row", "left").select(
         "doc_id",
         F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).cast("long").alias("n_lines"),
         F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias("n_removed"),

@@ -304,9 +304,9 @@ def align_tokenizers(docs: DataFrame, file_a: str, file_b: str, part_characters:
 
         def rows():
             for batch in batches:
-                for doc_id, text in zip(batch.column(0).to_pylist(), map(pa.Scalar.as_py, batch.column(1)), strict=True):
-                    spaced = " " + text
-                    yield _result(doc_id, task.fragment(spaced, 0, spaced, 0, True) if text else None)
+                for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                    spaced = " " + text.as_py()
+                    yield _result(doc_id, task.fragment(spaced, 0, spaced, 0, True) if len(spaced) > 1 else None)
 
         yield from _rows_out(rows(), out)
 

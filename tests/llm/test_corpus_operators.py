@@ -113,6 +113,14 @@ def test_repeated_lines_keep_the_first_occurrence(spark, nothing):
     assert drop_repeated_lines(nothing).count() == 0
 
 
+def test_rows_that_share_an_id_lose_only_their_own_repeated_lines(spark):
+    seen, alone = "a line that everybody has seen", "only here, quite unlike all others"
+    rows = [(3, seen, 1), (4, alone, 1), (4, seen, 1), (5, alone + " twice over", 1), (5, alone + " twice over", 1)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, row int")
+    got = sorted((r.doc_id, r.text) for r in drop_repeated_lines(frame).collect())
+    assert got == [(3, seen), (4, ""), (4, alone), (5, alone + " twice over"), (5, alone + " twice over")]
+
+
 @pytest.mark.parametrize("words", [10, 20, 30])
 def test_lines_with_one_changed_word_are_near_copies(spark, words):
     lines = [prose(words, 1000 * words + i).split(" ") for i in range(60)]
