@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from atelier.llm.linking import linked_groups, shared_buckets
-from atelier.session import stage
+from atelier.llm.linking import linked_groups
+from atelier.session import broadcast_if_small, stage
 
 # Lines up to three times as long as the shortest of their length class share its windows: the
 # characters of a window and how many are chosen, by class.  Class 3 begins at 27 characters.
@@ -47,7 +47,7 @@ def _windows(length_class: int) -> Column:
 
 
 def _bucket_rows(lines: DataFrame, percent: int) -> DataFrame:
-    """(node, size, key) for the windows of each distinct line, in every length class it may share."""
+    """(node, size, keys) of each distinct line: its windows in every length class it may share."""
     sized = lines.select("node", "line").dropDuplicates(["node"]).withColumn("size", F.length("line"))
     # Two lines whose lengths allow a link have a class in common.
     reach = (percent / 100) ** 0.5 * 0.999
@@ -57,8 +57,19 @@ def _bucket_rows(lines: DataFrame, percent: int) -> DataFrame:
     chosen = F.when(F.col("class") <= low, _windows(low))
     for length_class in middle:
         chosen = chosen.when(F.col("class") == length_class, _windows(length_class))
-    keyed = placed.select("node", "size", "class", F.explode(chosen.otherwise(_windows(high))).alias("window"))
-    return keyed.select("node", "size", F.xxhash64("class", "window").alias("key"))
+    windows = placed.select("node", "size", "class", chosen.otherwise(_windows(high)).alias("windows"))
+    return windows.select("node", "size", F.transform("windows", lambda w: F.xxhash64("class", w)).alias("keys"))
+
+
+def _shared_windows(rows: DataFrame) -> DataFrame:
+    """(node, size, key) for the keys that several lines have; each line has a key once.
+
+    Of all keys only their counts are shuffled.  Few are shared, so while these are small they are
+    sent to the rows instead.
+    """
+    keyed = rows.select("node", "size", F.explode("keys").alias("key"))
+    shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
+    return keyed.join(broadcast_if_small(shared)[0], "key")
 
 
 def repeated_lines(docs: DataFrame, percent: int = 85) -> DataFrame:
@@ -70,7 +81,7 @@ def repeated_lines(docs: DataFrame, percent: int = 85) -> DataFrame:
     without an id or a text have no lines.
     """
     lines = _lines(docs.where("doc_id IS NOT NULL"))
-    buckets = stage(shared_buckets(stage(_bucket_rows(lines, percent), "line_windows")), "line_buckets")
+    buckets = stage(_shared_windows(stage(_bucket_rows(lines, percent), "line_windows")), "line_buckets")
     candidates = buckets.select("node").distinct()
     texts = stage(
         lines.select("node", "line").join(candidates, "node", "left_semi").dropDuplicates(["node"]), "candidate_lines"
