@@ -12,20 +12,28 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import cache
+from itertools import takewhile
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Elements that are never text, with all they hold.
-_SKIPPED = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|head|select|textarea|button|iframe|object|canvas)\b"
-    r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)",
+# Elements whose content is not markup: it ends at the closing tag of the same name, and is never text.
+_RAW_ENDS = {
+    name: re.compile(rf"</{name}(?=[\s/>])", re.I)
+    for name in ("script", "style", "noscript", "title", "textarea", "iframe", "noframes", "noembed", "xmp")
+}
+# Comments, declarations and tags.  A quote counts only after an equals sign, and a tag that never ends
+# runs to the end of the page, as in browsers.  No part gives back what it has read, so time is linear.
+_TAG = re.compile(
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))"
+    r"|<[!?][^>]*+(?:>|\Z)"
+    r"|<(/?)([a-z][^\s/>]*+)((?:[^>\"'=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')|[=\"'])*+)(?:>|\Z)",
     re.I | re.S,
 )
-_TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>")
-_NAMED = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_NAMED = re.compile(r"(?<![\w-])(?:class|id|role|aria-label)\s*+=\s*+(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _SPACE = re.compile(r"\s+")
 
 INLINE = frozenset(
@@ -33,20 +41,25 @@ INLINE = frozenset(
     "strike strong sub sup time tt u var wbr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+HIDDEN = frozenset("template svg select button object canvas".split())
 BOILERPLATE_ELEMENTS = frozenset("nav footer aside form header menu dialog".split())
 MAIN_ELEMENTS = frozenset("article main".split())
 # Words in class, id, role or label that mark what is not main text.
 BOILERPLATE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
-    "cookies disclaimer footer gdpr header login menu modal nav navbar navigation newsletter notice notices pagination "
-    "popup promo promoted promotion related replies reply respond share sharing sidebar signup social sponsor "
-    "sponsored subscribe toolbar widget".split()
+    "ad ads advert adverts advertisement advertising breadcrumb breadcrumbs comment comments consent cookie cookies "
+    "disclaimer footer gdpr login nav navbar navigation newsletter notice notices pagination popup promo promoted "
+    "replies reply respond sidebar signup sponsor sponsored subscribe".split()
 )
+# Words that also name parts of an article or its layout; the form of the block decides.
+HINT_WORDS = frozenset("banner header menu modal promotion related share sharing social toolbar widget".split())
+# What follows one of these says how an element looks or what stands beside it, not what it is.
+STATE_WORDS = frozenset("has with no without show hide".split())
 
 FEATURES = ("words", "link density", "words before", "link density before", "words after", "link density after",
             "in boilerplate element", "in main element")
 
 # Labelled blocks: the features in the order above, then 1 for main text and 0 for the rest.
+# An element that only a hint word marks counts as half a boilerplate element.
 LABELLED_BLOCKS = (
     (1, 1.0, 0, 0.0, 1, 1.0, 1, 0, 0),
     (2, 1.0, 1, 1.0, 2, 1.0, 1, 0, 0),
@@ -111,6 +124,20 @@ LABELLED_BLOCKS = (
     (4, 0.0, 12, 0.0, 9, 0.0, 0, 0, 1),
     (2, 0.0, 5, 0.0, 0, 0.0, 0, 0, 1),
     (3, 0.0, 10, 0.0, 4, 1.0, 0, 0, 1),
+    (2, 0.0, 0, 0.0, 4, 1.0, 0.5, 0, 0),
+    (3, 0.0, 2, 1.0, 2, 1.0, 0.5, 0, 0),
+    (4, 0.0, 60, 0.0, 3, 1.0, 0.5, 1, 0),
+    (6, 0.0, 30, 0.0, 1, 1.0, 0.5, 0, 0),
+    (2, 1.0, 4, 0.0, 2, 1.0, 0.5, 1, 0),
+    (9, 1.0, 3, 0.0, 8, 1.0, 0.5, 0, 0),
+    (7, 0.0, 0, 0.0, 0, 0.0, 0.5, 0, 1),
+    (35, 0.0, 0, 0.0, 0, 0.0, 0.5, 0, 1),
+    (60, 0.0, 3, 0.0, 45, 0.0, 0.5, 0, 1),
+    (2, 0.0, 50, 0.0, 60, 0.0, 0.5, 1, 1),
+    (40, 0.1, 2, 0.0, 35, 0.0, 0.5, 1, 1),
+    (6, 0.0, 0, 0.0, 70, 0.0, 0.5, 1, 1),
+    (50, 0.0, 40, 0.0, 2, 1.0, 0.5, 1, 1),
+    (45, 0.0, 20, 0.0, 1, 1.0, 0.5, 0, 1),
 )
 
 
@@ -148,75 +175,106 @@ def _is_main(tree, row: tuple) -> bool:
     return tree >= 0.5
 
 
-def _marked(attributes: str) -> bool:
-    """Whether a class, id, role or label says that an element is not main text."""
+def _mark(attributes: str) -> float:
+    """How far class, id, role or label say that an element is not main text: 1, 0.5 for a hint, or 0."""
+    mark = 0.0
     for groups in _NAMED.findall(attributes):
-        if not BOILERPLATE_WORDS.isdisjoint(re.split(r"[^a-z]+", "".join(groups).lower())):
-            return True
-    return False
+        for name in "".join(groups).lower().split():
+            words = re.split(r"[^a-z]+", name)
+            said = set(takewhile(lambda word: word not in STATE_WORDS, words))
+            if said & BOILERPLATE_WORDS:
+                return 1.0
+            if said & HINT_WORDS:
+                mark = 0.5
+    return mark
 
 
-def text_blocks(page: str) -> list[tuple[str, float, int, int]]:
+class _Element(NamedTuple):
+    """An open element, and what holds inside it."""
+
+    name: str
+    block: str  # the innermost block element
+    plain: float  # boilerplate, or half for a hint
+    main: bool
+    hidden: bool
+
+
+def _opened(name: str, attributes: str, around: _Element) -> _Element:
+    """The element that a tag opens inside another one."""
+    block = around.block if name in INLINE else name
+    mark = _mark(attributes) if "=" in attributes and name not in ("html", "body") else 0.0
+    if name in MAIN_ELEMENTS and not around.main and mark < 1:
+        # What surrounds the main element says nothing about it; an article inside it is a part like any other.
+        return _Element(name, block, mark, True, around.hidden)
+    # The header of an article holds its title; the header of a page does not.
+    if name in BOILERPLATE_ELEMENTS and not (name == "header" and around.main):
+        mark = 1.0
+    return _Element(name, block, max(mark, around.plain), around.main, around.hidden or name in HIDDEN)
+
+
+def text_blocks(page: str) -> list[tuple[str, float, float, int]]:
     """The blocks of a page in order: text, link density, and whether in boilerplate and in main elements."""
-    page = _SKIPPED.sub(" ", page)
-    blocks: list[tuple[str, float, int, int]] = []
-    open_elements: list[tuple[str, bool, bool]] = []
+    blocks: list[tuple[str, float, float, int]] = []
+    stack = [_Element("", "", 0.0, False, False)]
     open_names: Counter[str] = Counter()
     pieces: list[str] = []
     linked: list[str] = []
-    state = [0, 0, 0]  # open boilerplate elements, main elements and links
+    in_link = False
 
     def finish() -> None:
+        if not pieces:
+            return
         value = _SPACE.sub(" ", html.unescape("".join(pieces))).strip()
         if value:
             words = value.count(" ") + 1
             links = len(html.unescape(" ".join(linked)).split())
-            blocks.append((value, min(1.0, links / words), int(state[0] > 0), int(state[1] > 0)))
+            blocks.append((value, min(1.0, links / words), stack[-1].plain, int(stack[-1].main)))
         pieces.clear()
         linked.clear()
 
-    at = 0
-    for tag in _TAG.finditer(page):
-        piece = page[at : tag.start()]
-        at = tag.end()
-        if piece:
+    def close(name: str) -> None:
+        # A closing tag also ends what was left open inside its element.
+        closed = ""
+        while closed != name:
+            closed = stack.pop().name
+            open_names[closed] -= 1
+
+    def read(piece: str) -> None:
+        if piece and not stack[-1].hidden:
             pieces.append(piece)
-            if state[2]:
+            if in_link:
                 linked.append(piece)
+
+    at = 0
+    while tag := _TAG.search(page, at):
+        read(page[at : tag.start()])
+        at = tag.end()
         name = (tag[2] or "").lower()
         if not name:
             continue
-        if name == "br":
-            pieces.append(" ")
+        if name in _RAW_ENDS:
+            if not tag[1]:
+                pieces.append(" ")
+                end = _RAW_ENDS[name].search(page, at)
+                at = end.start() if end else len(page)
             continue
-        if name == "a":
-            state[2] = 0 if tag[1] else 1
-        if name not in INLINE:
+        if name == "br" or name in HIDDEN:
+            pieces.append(" ")
+        elif name not in INLINE and not stack[-1].hidden:
             finish()
-        if name in VOID:
+        if name == "a":
+            in_link = not tag[1]
+        if tag[1]:
+            if open_names[name]:
+                close(name)
             continue
-        if not tag[1]:
-            if tag[3].endswith("/"):
-                continue
-            main = name in MAIN_ELEMENTS
-            # The header of an article holds its title; the header of a page does not.
-            plain = name in BOILERPLATE_ELEMENTS and not (name == "header" and state[1])
-            if not (plain or main or name in ("html", "body")) and "=" in tag[3]:
-                plain = _marked(tag[3])
-            open_elements.append((name, plain, main))
+        # The next block ends a paragraph that was left open, and the next item a list item.
+        if name not in INLINE and name not in HIDDEN and (stack[-1].block == "p" or stack[-1].block == name == "li"):
+            close(stack[-1].block)
+        if name not in VOID and not tag[3].endswith("/"):
+            stack.append(_opened(name, tag[3], stack[-1]))
             open_names[name] += 1
-            state[0] += plain
-            state[1] += main
-        elif open_names[name]:
-            # A closing tag also ends what was left open inside its element; a stray one ends nothing.
-            closed = ""
-            while closed != name:
-                closed, plain, main = open_elements.pop()
-                open_names[closed] -= 1
-                state[0] -= plain
-                state[1] -= main
-    rest = page[at:]
-    pieces.append(re.sub(r"<[/!a-zA-Z][^<]*\Z", "", rest))
+    read(page[at:])
     finish()
     return blocks
 

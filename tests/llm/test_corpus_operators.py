@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -274,3 +275,40 @@ def test_short_article_text_before_links_is_main_text(element):
     assert html.main_text(page) == f"{first}\n\n{last}"
     titled = f"<article><h1>{title}</h1><p><a href=/me>By Some One</a></p><p>{first}</p></article>"
     assert html.main_text(titled) == f"{title}\n\n{first}"
+
+
+PARAGRAPH = "Words of a paragraph that says something about the matter at hand, " * 3 + "and ends."
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<div class="layout has-sidebar"><article><p>{}</article></div>',
+        '<div class="sidebar"><main><p>{}</main><p>Beside it</div>',
+        '<section class="related-work"><p>{}</p></section>',
+        '<head><title>No end of the head</title><body><p>{}',
+        '<main><p class="ad">Buy now<p>{}</main>',
+        '<article><img width="5""><p>{}</p></article>',
+        '<article><p>{}</p></article><article class="comment"><p>I have read this and like it very much.</p></article>',
+        "<article><p>{}</p><button>Send <div>it</div></button></article>",
+    ],
+)
+def test_wrappers_and_faulty_tags_leave_the_main_text(page):
+    # Pages made up for the test.
+    assert html.main_text(page.format(PARAGRAPH)) == PARAGRAPH
+
+
+@pytest.mark.parametrize("part", ['<a "', '<a b="', "<a <", "<!-- ", "<script>", "<a href='x", "&amp", "<a class "])
+def test_time_to_read_a_malformed_page_grows_with_its_length(part):
+    # Malformed on purpose.  Time that grew with the square would take minutes.
+    started = time.process_time()
+    html.main_text("<p>" + part * (1_000_000 // len(part)))
+    assert time.process_time() - started < 5
+
+
+def test_page_texts_of_empty_tables_repeated_rows_and_other_columns(spark):
+    schema = "text string, page_id long, html string, url string, n_chars string"
+    row = ("other", 1, f"<article><p>{PARAGRAPH}</article>", "u", "x")
+    got = html.extract_main_text(spark.createDataFrame([row, row], schema)).collect()
+    assert [tuple(r) for r in got] == [(1, "u", PARAGRAPH, len(PARAGRAPH))] * 2
+    assert html.extract_main_text(spark.createDataFrame([], schema)).count() == 0
