@@ -1,12 +1,14 @@
 """Mixing sources to target weights by entropy balancing.
 
 Each source should give a set number of words.  Among all rates at which its documents
-could be taken, entropy balancing picks those closest to taking every document once
-that meet the source's constraints: its words, and the mean length of its documents.  The
-solution is an exponential tilt, rate = exp(a + b * relative length), whose two
-coefficients minimise a convex function; Newton's method finds them for all sources at
-once.  Documents of one source and length have one rate, so each step sums a table of
-lengths instead of the documents.  The rates are then rounded into whole copies.
+could be taken, none above a most, entropy balancing picks those closest to taking every
+document once that meet this one constraint.  The solution is an exponential tilt,
+rate = min(most, exp(tilt * relative length)): a source that should give less gives up its long
+documents first, one that should give more repeats them first.  The tilt minimises a convex
+function; Newton's method finds it for all sources at once, and halves the range that must
+hold it wherever a step would leave this range.  Documents of one source and length have one
+rate, so each step sums a table of lengths instead of the documents.  The rates are then
+rounded into whole copies.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from atelier.llm.numbering import number_within
 from atelier.session import stage
 
 WORD = r"[^\x20\x09-\x0D]+"
-MOST_STEPS = 60
+MOST_STEPS = 100
 EXACT_ENOUGH = 1e-9
 
 
@@ -46,58 +48,65 @@ def source_targets(sources: DataFrame, weights: tuple[float, ...] = (5, 2, 1), m
     )
 
 
-def balance(lengths: DataFrame, length_ratio: float = 1.0) -> DataFrame:
+def balance(lengths: DataFrame, most: float = 3) -> DataFrame:
     """Add ``rate`` to rows (source_key, size, documents, source_size, source_documents, target).
 
-    ``length_ratio`` is the wanted mean length of the documents taken, relative to the
-    source's own; at 1 long and short documents keep their proportion.
+    Targets are above zero and at most ``most`` times the source's size.  Documents without
+    words have rate 1.  Raises an error if the words of any source do not settle at its target.
     """
-    ratio = F.col("target") / F.col("source_size")
-    sources = lengths.where("source_size > 0").select(
-        "source_key",
-        "source_documents",
-        (F.col("source_documents") * ratio).alias("words_wanted"),
-        (F.col("source_documents") * ratio / F.lit(float(length_ratio))).alias("documents_wanted"),
-        F.lit(0.0).alias("a"),
-        F.lit(0.0).alias("b"),
-    )
-    state = stage(sources.distinct(), "tilt")
     length = F.col("size") * F.col("source_documents") / F.col("source_size")
-    table = stage(lengths.where("source_size > 0").select("source_key", "documents", length.alias("x")), "lengths")
+    table = stage(
+        lengths.where("size > 0").select(
+            "source_key", "documents", length.alias("x"), (F.col("target") / F.col("source_size")).alias("ratio")
+        ),
+        "lengths",
+    )
+    shortest = F.min("x")
+    state = (
+        table.groupBy("source_key")
+        .agg(
+            (F.sum(F.col("documents") * F.col("x")) * F.first("ratio")).alias("wanted"),
+            F.first("ratio").alias("ratio"),
+            F.least(F.lit(0.0), F.ln(F.first("ratio")) / shortest).alias("low"),
+            F.when(F.first("ratio") > 1, F.log(F.lit(float(most))) / shortest).otherwise(0.0).alias("high"),
+        )
+        .select("source_key", "wanted", "low", "high", F.when(F.col("ratio") >= most, F.col("high")).otherwise(0.0).alias("tilt"))
+    )
+    rate = F.least(F.lit(float(most)), F.exp(F.col("tilt") * F.col("x")))
+    words = F.col("documents") * rate * F.col("x")
+    state = stage(state, "tilt")
     for _ in range(MOST_STEPS):
-        rate = F.col("documents") * F.exp(F.col("a") + F.col("b") * F.col("x"))
         sums = (
-            table.join(state, "source_key")
+            table.join(state.select("source_key", "tilt"), "source_key")
             .groupBy("source_key")
-            .agg(F.sum(rate).alias("s0"), F.sum(rate * F.col("x")).alias("s1"), F.sum(rate * F.col("x") ** 2).alias("s2"))
-        )
-        short0, short1 = F.col("documents_wanted") - F.col("s0"), F.col("words_wanted") - F.col("s1")
-        spread = F.col("s0") * F.col("s2") - F.col("s1") ** 2
-        one_length = spread <= F.col("s0") * F.col("s2") * 1e-12
-        step_a = F.when(one_length, short1 / F.col("s1")).otherwise((F.col("s2") * short0 - F.col("s1") * short1) / spread)
-        step_b = F.when(one_length, 0.0).otherwise((F.col("s0") * short1 - F.col("s1") * short0) / spread)
-        off = F.abs(short1) / F.greatest("words_wanted", F.lit(1e-300)) + F.when(one_length, 0.0).otherwise(
-            F.abs(short0) / F.greatest("documents_wanted", F.lit(1e-300))
+            .agg(F.sum(words).alias("words"), F.sum(F.when(rate < most, words * F.col("x"))).alias("slope"))
         )
-        stepped = state.join(sums, "source_key").withColumn("off", off)
+        over = F.col("words") / F.col("wanted")
+        settled = F.abs(over - 1) <= EXACT_ENOUGH
+        newton = F.col("tilt") - F.ln(over) * F.col("words") / F.nullif(F.col("slope"), F.lit(0.0))
+        inside = (newton > F.col("low")) & (newton < F.col("high"))
         state = stage(
-            stepped.select(
+            state.drop("settled")
+            .join(sums, "source_key")
+            .withColumn("low", F.when(over < 1, F.col("tilt")).otherwise(F.col("low")))
+            .withColumn("high", F.when(over > 1, F.col("tilt")).otherwise(F.col("high")))
+            .select(
                 "source_key",
-                "source_documents",
-                "words_wanted",
-                "documents_wanted",
-                (F.col("a") + F.greatest(F.lit(-4.0), F.least(F.lit(4.0), step_a))).alias("a"),
-                (F.col("b") + F.greatest(F.lit(-2.0), F.least(F.lit(2.0), step_b))).alias("b"),
-                "off",
+                "wanted",
+                "low",
+                "high",
+                F.when(settled, F.col("tilt")).when(inside, newton).otherwise((F.col("low") + F.col("high")) / 2).alias("tilt"),
+                settled.alias("settled"),
             ),
             "tilt",
         )
-        if state.where(F.col("off") > EXACT_ENOUGH).isEmpty():
+        if state.where("NOT settled").isEmpty():
             break
-        state = state.drop("off")
-    tilt = state.select("source_key", "a", "b")
-    tilted = F.exp(F.col("a") + F.col("b") * length)
-    return lengths.join(tilt, "source_key", "left").withColumn("rate", F.coalesce(tilted, F.lit(1.0))).drop("a", "b")
+    else:
+        raise ArithmeticError(f"The mix did not settle at its targets in {MOST_STEPS} steps")
+    tilted = F.least(F.lit(float(most)), F.exp(F.col("tilt") * length))
+    rated = lengths.join(state.select("source_key", "tilt"), "source_key", "left")
+    return rated.withColumn("rate", F.when(F.col("size") > 0, tilted).otherwise(1.0)).drop("tilt")
 
 
 def whole_copies(rated: DataFrame, most: int = 3) -> DataFrame:
@@ -109,7 +118,7 @@ def whole_copies(rated: DataFrame, most: int = 3) -> DataFrame:
     or taken away, until not even the shortest fits.
     """
     down = Window.partitionBy("source_key").orderBy(F.desc("size"))
-    expected = F.least(F.col("rate"), F.lit(float(most))) * F.col("documents")
+    expected = F.col("rate") * F.col("documents")
     running = rated.withColumn("_upto", F.round(F.sum(expected).over(down)))
     cells = running.withColumn("copies", (F.col("_upto") - F.lag("_upto", 1, 0.0).over(down)).cast("long")).drop("_upto")
     cells = stage(cells.withColumn("copies", F.least("copies", F.col("documents") * most)), "copies")
@@ -144,9 +153,7 @@ def whole_copies(rated: DataFrame, most: int = 3) -> DataFrame:
         )
 
 
-def mix_sources(
-    docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: int = 3, length_ratio: float = 1.0
-) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: int = 3) -> DataFrame:
     """Decide how often to take every document so that each source comes near its target.
 
     ``docs`` has ``doc_id``, ``text`` and ``source``; other columns are ignored.  Returns one
@@ -169,7 +176,7 @@ def mix_sources(
         F.sum(F.col("size") * F.col("documents")).alias("source_size"), F.sum("documents").alias("source_documents")
     )
     targets = stage(source_targets(sources, weights, most).drop("source"), "source_targets")
-    cells = whole_copies(balance(lengths.drop("source").join(targets, "source_key"), length_ratio), most)
+    cells = whole_copies(balance(lengths.drop("source").join(targets, "source_key"), most), most)
     numbered = number_within(
         sized.withColumn("_turn", F.xxhash64("doc_id")), ["source_key", "size"], ["_turn", "doc_id"], "_number"
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from atelier.llm import decontamination, fingerprints, html, language, quality, text
 from atelier.llm.line_dedup import drop_repeated_lines
-from atelier.llm.mixing import mix_sources
+from atelier.llm.mixing import balance, mix_sources
 from atelier.llm.near_duplicates import near_duplicates
 from atelier.llm.repeated_passages import drop_repeated_passages
 from atelier.llm.sharding import balanced_shards
@@ -251,6 +251,37 @@ def test_pair_weights_equal_the_sum_over_all_pairs():
     assert machine.score(places, values) == pytest.approx(1 / (1 + np.exp(-raw)))
 
 
+def tilted_rates(sizes: dict[int, int], target: float, most: float) -> dict[int, float]:
+    """The rate of each length, min(most, exp(tilt * length)), by halving the range of the tilt."""
+
+    def rates(tilt):
+        return {size: min(most, float(np.exp(min(50.0, tilt * size)))) for size in sizes}
+
+    low, high = -50.0, 50.0
+    for _ in range(200):
+        tilt = (low + high) / 2
+        taken = sum(rate * size * sizes[size] for size, rate in rates(tilt).items())
+        low, high = (tilt, high) if taken < target else (low, tilt)
+    return rates(high)
+
+
+def test_balance_tilts_rates_by_length_and_meets_targets(spark):
+    # Made-up sources: documents by length, and the share of its words that each source should give.
+    lengths = {1: {3: 50, 10: 40, 200: 5}, 2: {3: 50, 10: 40, 200: 5}, 3: {1: 9, 7: 30, 90: 2}, 4: {5: 10}, 5: {2: 3, 9: 4}}
+    shares = {1: 0.3, 2: 1.7, 3: 3.0, 4: 2.2, 5: 1.0}
+    rows = []
+    for source, sizes in lengths.items():
+        words = sum(size * n for size, n in sizes.items())
+        rows += [(source, size, n, words, sum(sizes.values()), words * shares[source]) for size, n in sizes.items()]
+    schema = "source_key long, size long, documents long, source_size long, source_documents long, target double"
+    got = {(r.source_key, r["size"]): r.rate for r in balance(spark.createDataFrame(rows, schema), 3).collect()}
+    for source, sizes in lengths.items():
+        wanted = tilted_rates(sizes, sum(size * n for size, n in sizes.items()) * shares[source], 3)
+        assert {size: got[source, size] for size in sizes} == pytest.approx(wanted, rel=1e-6)
+    assert got[1, 3] > got[1, 10] > got[1, 200]
+    assert got[2, 3] < got[2, 10] < got[2, 200] <= 3
+
+
 def test_main_text_of_a_page(spark):
     # A page made up for the test.
     page = """<html><head><title>T</title></head><body><header><h1>Site</h1><a href=/>x</a></header>
