@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atelier import schemas
-from atelier.operators import affinity, audience, reconcile
+from atelier.operators import affinity, audience, history, income, reconcile, workload
 from atelier.operators import consolidate as cons
 from atelier.operators import identity as ident
 from atelier.operators import incremental as inc
@@ -587,3 +587,29 @@ def merge_duplicate_customers(spark: SparkSession, data_dir: str, batch_time: st
     return report.drop("id").join(records, "customer_id", "left").select(
         *schemas.REPORT_VALUE_COLUMNS, F.coalesce("records", F.lit(1)).cast("long").alias("merged_records")
     )
+
+
+def craftsman_workload(spark: SparkSession, data_dir: str, as_of: str = "2026-12-01") -> DataFrame:
+    """How many orders each craftsman had on hand at once, month by month."""
+    return workload.craftsman_workload(order_detail(spark, data_dir), datetime.date.fromisoformat(as_of))
+
+
+def dimension_history(spark: SparkSession, data_dir: str, first: str = BATCH_TIME, second: str = REPLAY_TIME) -> DataFrame:
+    """Every version of the three dimensions after a load of the external feed and one of all feeds (written)."""
+    out = fresh_dir(spark, "dimension_history")
+    external = stage(cons.loadable(source_external(spark, data_dir)), "external_batch")
+    everything = stage(_loadable_batch(spark, data_dir), "loadable_batch")
+    parts = []
+    for table in schemas.DIMENSIONS:
+        current = Warehouse.in_folder(data_dir).read(spark, table)
+        for name, batch, batch_time in (("first", external, first), ("second", everything, second)):
+            current, ended = history.load_versions(current, batch, table, utc_micros(batch_time), f"{out}/{name}")
+            parts.append(history.version_rows(ended, table))
+        parts.append(history.version_rows(current, table))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def income_forecast(spark: SparkSession, data_dir: str, year: int = 2026, open_month: str = "2026-12-01") -> DataFrame:
+    """The platform's expected income per category for three months from each month of a year, beside what came."""
+    cutoffs = [datetime.date(year, month, 1) for month in range(1, 13)]
+    return income.income_forecast(order_detail(spark, data_dir), cutoffs, datetime.date.fromisoformat(open_month))
