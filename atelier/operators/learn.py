@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from atelier.session import stage
@@ -84,28 +84,30 @@ def lead_time_forecast(detail: DataFrame, as_of: F.Column) -> DataFrame:
         ),
         "lead_time_counts",
     )
-    scored = (
+    scored = stage(
         detail.where(
             F.col("order_completion_date").isNull() & _normal_status(F.col("order_status")).isin(OPEN_STATUSES)
         )
         .withColumn("month", month)
         .withColumn("_age", F.greatest(F.datediff(as_of, "order_created_date"), F.lit(0)))
-        .withColumn("_every", F.lit(1))
+        .withColumn("_every", F.lit(1)),
+        "open_orders",
     )
 
-    def lead_times(keys: list[str], name: str) -> DataFrame:
-        """How often each lead time occurs in a group: at most one entry per day of the longest one."""
-        days = counts.withColumn("_every", F.lit(1)).groupBy(*keys, "lead_time_days").agg(F.sum("n").alias("n"))
-        return days.groupBy(*keys).agg(F.collect_list(F.struct("lead_time_days", "n")).alias(name))
-
-    def as_long(name: str) -> tuple[F.Column, F.Column]:
-        """Number and summed lead time of a group's orders that took at least as long."""
-        kept = F.filter(name, lambda d: d["lead_time_days"] >= F.col("_age"))
-        zero = F.lit(0).cast("long")
-        return (
-            F.aggregate(kept, zero, lambda total, d: total + d["n"]),
-            F.aggregate(kept, zero, lambda total, d: total + d["n"] * d["lead_time_days"]),
+    def as_long(keys: list[str], name: str) -> DataFrame:
+        """Number and summed lead time of a group's orders that took at least as long, for each age asked for.
+
+        A group has at most one row per day of its longest lead time and one per age of its open orders.
+        """
+        took = F.col("lead_time_days").cast("long")
+        days = counts.withColumn("_every", F.lit(1)).groupBy(*keys, F.col("lead_time_days").alias("_age")).agg(
+            F.sum("n").alias("n"), F.sum(F.col("n") * took).alias("total"), F.lit(False).alias("asked")
         )
+        none = F.lit(0).cast("long")
+        asked = scored.select(*keys, "_age").distinct().select("*", none.alias("n"), none.alias("total"), F.lit(True).alias("asked"))
+        longest_first = Window.partitionBy(*keys).orderBy(F.desc("_age")).rangeBetween(Window.unboundedPreceding, 0)
+        upto = [F.sum(c).over(longest_first).alias(f"{name}_{c}") for c in ("n", "total")]
+        return days.unionByName(asked).select(*keys, "_age", "asked", *upto).where("asked").drop("asked")
 
     levels = {
         "craftsman_product": ["craftsman_id", "product_id"],
@@ -113,18 +115,17 @@ def lead_time_forecast(detail: DataFrame, as_of: F.Column) -> DataFrame:
         "craftsman": ["craftsman_id"],
         "type_month": ["product_type", "month"],
     }
-    for name, keys in levels.items():
-        scored = scored.join(lead_times(keys, name), keys, "left")
-    scored = scored.join(F.broadcast(lead_times(["_every"], "overall")), "_every", "left")
-    n, total = as_long("overall")
-    scored = scored.withColumn("_mean", F.when(n > 0, total / n))
+    found = scored
+    for name, keys in {**levels, "overall": ["_every"]}.items():
+        found = found.join(as_long(keys, name), [*keys, "_age"], "left")
+    found = found.withColumn("_mean", F.when(F.col("overall_n") > 0, F.col("overall_total") / F.col("overall_n")))
     forecast = F.coalesce("_mean", F.col("_age") + 1.0)
     basis = F.when(F.col("_mean").isNotNull(), "overall").otherwise("age")
     for name in reversed(levels):
-        n, total = as_long(name)
+        n, total = F.col(f"{name}_n"), F.col(f"{name}_total")
         forecast = F.when(n >= MIN_SUPPORT, (total + SHRINK * F.col("_mean")) / (n + SHRINK)).otherwise(forecast)
         basis = F.when(n >= MIN_SUPPORT, name).otherwise(basis)
-    return scored.select(
+    return found.select(
         "order_id", "customer_id", "craftsman_id", "product_id", "product_type", "order_created_date",
         "order_status", F.round(forecast, 1).alias("forecast_lead_time_days"), basis.alias("basis"),
     )
