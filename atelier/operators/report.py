@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from atelier import schemas
 from atelier.functions import columns as C
-from atelier.session import stage
+from atelier.session import broadcast_if_small, stage
 
 CUSTOMER_ATTRS = ["customer_name", "customer_address", "customer_birthday", "customer_email"]
 
@@ -50,13 +50,27 @@ STATUS_COUNT_COLUMNS = [
 ]
 
 
+def join_dimensions(fact: DataFrame, craftsman: DataFrame, customer: DataFrame, product: DataFrame,
+                    how: str = "inner") -> DataFrame:
+    """The fact with the columns of its three dimensions, moving as few of their attributes as possible.
+
+    A join carries along what earlier ones attached.  So products, with their long descriptions,
+    come last of the dimensions that may need a shuffle; craftsmen, the smallest, follow by
+    broadcast if they are small enough and else come first.
+    """
+    craftsmen, small = broadcast_if_small(craftsman)
+    first, last = (fact, craftsmen) if small else (fact.join(craftsmen, "craftsman_id", how), None)
+    joined = first.join(customer, "customer_id", how).join(product, "product_id", how)
+    return joined if last is None else joined.join(last, "craftsman_id", how)
+
+
 def star_join(fact: DataFrame, craftsman: DataFrame, customer: DataFrame, product: DataFrame) -> DataFrame:
     """The fact with every attribute and load stamp of its three dimensions (inner joins)."""
     f = fact.withColumnRenamed("load_dttm", "order_load_dttm")
     k = craftsman.withColumnRenamed("load_dttm", "craftsman_load_dttm")
     c = customer.withColumnRenamed("load_dttm", "customer_load_dttm")
     p = product.withColumnRenamed("load_dttm", "product_load_dttm")
-    return f.join(k, "craftsman_id").join(c, "customer_id").join(p, "product_id").select(*STAR_COLUMNS)
+    return join_dimensions(f, k, c, p).select(*STAR_COLUMNS)
 
 
 def order_detail(fact: DataFrame, craftsman: DataFrame, customer: DataFrame, product: DataFrame) -> DataFrame:
@@ -64,8 +78,8 @@ def order_detail(fact: DataFrame, craftsman: DataFrame, customer: DataFrame, pro
     return (
         fact.where(F.col("order_created_date").isNotNull())
         .join(craftsman.select("craftsman_id"), "craftsman_id", "left_semi")
-        .join(customer.select("customer_id", *CUSTOMER_ATTRS), "customer_id")
         .join(product.select("product_id", "product_price", "product_type"), "product_id")
+        .join(customer.select("customer_id", *CUSTOMER_ATTRS), "customer_id")
         .withColumn("lead_time_days", C.lead_time_days("order_created_date", "order_completion_date"))
         .withColumn("report_period", C.report_period("order_created_date"))
         .select(*DETAIL_COLUMNS)
