@@ -12,11 +12,11 @@ NULL lowest, so the result does not depend on the order rows arrive in.
 
 Plan shape: the batch is first reduced to one winner per key (partial
 aggregation, so a key repeated a million times costs one row per map task) and
-staged.  The target is then left-joined to the winners, and the winners are
-anti-joined to the target's key columns to find new keys.  When the winners are
-under the broadcast bound (a counted size), both joins broadcast them, so the
-target is streamed once without a shuffle; otherwise both sides shuffle on the
-keys.  Only the new keys go through id assignment; the target is never collected
+staged.  When the winners are under the broadcast bound (a counted size), the target
+is left-joined to them and they are anti-joined to the target's matched keys; both
+joins broadcast them, so the target is streamed without a shuffle.  Otherwise both
+sides shuffle on the keys, once: a full outer join, staged, gives the updated rows
+and the new keys.  Only the new keys go through id assignment; the target is never collected
 or funnelled through one task.
 """
 
@@ -27,9 +27,10 @@ from pyspark.sql import functions as F
 
 from atelier.functions import columns as C
 from atelier.operators.keys import assign_ids
-from atelier.session import broadcast_if_small, max_long, ts_lit
+from atelier.session import broadcast_if_small, max_long, stage, ts_lit
 
 _HIT = "_upsert_hit"
+_HELD = "_upsert_held"
 
 
 def _new(c: str) -> str:
@@ -69,7 +70,10 @@ def upsert(
     winners, small = broadcast_if_small(pick_winners(batch.where(C.all_not_null(keys)), keys, updates))
     stamp = ts_lit(batch_micros)
     incoming = winners.select(*keys, *[F.col(c).alias(_new(c)) for c in updates]).withColumn(_HIT, F.lit(True))
-    joined = target.join(F.broadcast(incoming) if small else incoming, keys, "left")
+    if small:
+        joined = target.join(F.broadcast(incoming), keys, "left")
+    else:
+        joined = target.withColumn(_HELD, F.lit(True)).join(incoming, keys, "full_outer")
     hit = F.col(_HIT).isNotNull()
 
     take_new = hit
@@ -94,13 +98,15 @@ def upsert(
             return new_stamp.alias(c)
         return F.col(c)
 
-    updated = joined.select(*[output(c) for c in target.columns])
     if small:
+        updated = joined.select(*[output(c) for c in target.columns])
         # The target streams past the broadcast batch; only its matched keys come back.
         matched = target.select(*keys).join(F.broadcast(winners.select(*keys)), keys, "left_semi")
         new_keys = winners.join(matched, keys, "left_anti")
     else:
-        new_keys = winners.join(target.select(*keys), keys, "left_anti")
+        merged = stage(joined.select(*[output(c) for c in target.columns], _HELD), "upserted")
+        updated = merged.where(F.col(_HELD).isNotNull()).drop(_HELD)
+        new_keys = merged.where(F.col(_HELD).isNull()).select(*keys, *updates)
     base = max_long(target, id_col) if highest_id is None else highest_id
     new_rows = assign_ids(new_keys, keys, id_col, base=base).withColumn(stamp_col, stamp)
     return updated.unionByName(new_rows.select(*target.columns))

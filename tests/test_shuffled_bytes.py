@@ -58,3 +58,21 @@ def test_star_join_does_not_shuffle_the_attributes_of_few_craftsmen(spark, no_au
     star = rep.star_join(fact, *_dimensions(spark))
     assert "hashpartitioning(craftsman_id" not in _plan(star)
     assert sorted(r["order_id"] for r in star.collect()) == list(range(6))
+
+
+@pytest.mark.parametrize("touch", ["always", "changed"])
+def test_large_batches_are_merged_in_one_shuffle_with_the_same_rows(spark, touch, monkeypatch, no_automatic_broadcast):
+    target = spark.createDataFrame(
+        [(1, "a", "x", 1, STAMP), (2, "b", None, 2, STAMP), (3, None, "x", 3, STAMP), (4, "d", "x", 4, STAMP)],
+        "id long, name string, mail string, size long, load_dttm timestamp")
+    batch = spark.createDataFrame([("a", "x", 1), ("d", "x", None), ("e", "x", None), ("f", "y", 6), (None, "x", 7)],
+                                  "name string, mail string, size long")
+
+    def merged():
+        return up.upsert(target, batch, ["name", "mail"], ["size"], "id", 5_000_000, touch=touch)
+
+    small = sorted((tuple(r) for r in merged().collect()), key=repr)
+    monkeypatch.setattr(up, "broadcast_if_small", lambda df: (stage(df), False))
+    large = merged()
+    assert "hashpartitioning(name" not in _plan(large)
+    assert len(small) == 6 and sorted((tuple(r) for r in large.collect()), key=repr) == small
