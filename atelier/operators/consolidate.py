@@ -1,9 +1,9 @@
 """Consolidating the four feeds into one batch of canonical order records.
 
 ``union_sources`` is a set union: rows equal on all 19 columns (source ids included,
-NULL equal to NULL, text by exact code points) collapse to one.  Spark's ``union``
-keeps duplicates, so one ``distinct`` follows; its map-side partial aggregation
-collapses a heavily repeated row before the shuffle.
+NULL equal to NULL, text by exact code points) collapse to one.  Few rows repeat, and
+the records are wide, so only a hash of each is shuffled to find the rows that may
+have an equal; ``distinct`` compares those in full, and all others stay where they are.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from atelier import schemas
 from atelier.functions import columns as C
+from atelier.session import stage
 from atelier.sources.feeds import feed_outputs
 from atelier.sources.tables import Feeds
 
@@ -30,10 +31,32 @@ REQUIRED_PARTS = [
     "order_created_date",
 ]
 
+_HASH = "_record_hash"
+BITMAP_WORDS = 1 << 20
+
 
 def union_sources(feeds: Feeds) -> DataFrame:
     """All canonical records of the four feeds, exact repeats removed."""
-    return reduce(DataFrame.unionByName, feed_outputs(feeds).values()).distinct()
+    records = reduce(DataFrame.unionByName, feed_outputs(feeds).values())
+    return distinct_records(records)
+
+
+def distinct_records(records: DataFrame) -> DataFrame:
+    """``records.distinct()`` for wide rows of which few repeat; the rows are staged.
+
+    The hashes that occur twice are marked in a bitmap of ``BITMAP_WORDS`` words, which is
+    small enough to broadcast however many there are.  A row marked by chance is compared in vain.
+    """
+    columns = records.columns
+    stored = stage(records.withColumn(_HASH, F.xxhash64(*columns)), "feed_records")
+    word = F.pmod(F.col(_HASH), F.lit(BITMAP_WORDS)).alias("_word")
+    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned({_HASH}, 58) AS int))")
+    twice = stored.groupBy(_HASH).agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
+    bitmap = stage(twice.groupBy(word).agg(F.bit_or(bit).alias("_bits")), "repeated_hashes")
+    marked = stored.withColumn("_word", word).join(F.broadcast(bitmap), "_word", "left")
+    may_repeat = F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False))
+    one_each = stage(marked.where(may_repeat).select(*columns).distinct(), "repeated_records")
+    return marked.where(~may_repeat).select(*columns).unionByName(one_each)
 
 
 def canonical_rejects(consolidated: DataFrame) -> DataFrame:

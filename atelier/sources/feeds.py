@@ -50,8 +50,9 @@ def source_catalog_orders(orders: DataFrame, listings: DataFrame) -> DataFrame:
 def source_normalized(orders: DataFrame, craftsmen: DataFrame, customers: DataFrame) -> DataFrame:
     """Feed 3: orders with embedded products, joined to craftsman and customer lookups."""
     o, k, c = orders.alias("o"), craftsmen.alias("k"), customers.alias("c")
-    joined = o.join(k, F.col("o.craftsman_id") == F.col("k.craftsman_id"), "inner").join(
-        c, F.col("o.customer_id") == F.col("c.customer_id"), "inner"
+    # Craftsmen are few: joined last, by broadcast, their attributes are not shuffled with the orders.
+    joined = o.join(c, F.col("o.customer_id") == F.col("c.customer_id"), "inner").join(
+        k, F.col("o.craftsman_id") == F.col("k.craftsman_id"), "inner"
     )
     return canonical(
         joined.select(

@@ -60,6 +60,15 @@ def test_star_join_does_not_shuffle_the_attributes_of_few_craftsmen(spark, no_au
     assert sorted(r["order_id"] for r in star.collect()) == list(range(6))
 
 
+@pytest.mark.parametrize("words", [1, cons.BITMAP_WORDS])
+def test_distinct_records_keep_one_of_each(spark, words, monkeypatch):
+    monkeypatch.setattr(cons, "BITMAP_WORDS", words)
+    rows = [(n % 40 if n % 7 else None, "a" if n % 2 else None) for n in range(100)] + [(1000 + n, "b") for n in range(50)]
+    records = spark.createDataFrame(rows, "order_id long, order_status string")
+    found = [tuple(r) for r in cons.distinct_records(records).collect()]
+    assert len(found) == len(set(found)) and set(found) == set(rows)
+
+
 @pytest.mark.parametrize("touch", ["always", "changed"])
 def test_large_batches_are_merged_in_one_shuffle_with_the_same_rows(spark, touch, monkeypatch, no_automatic_broadcast):
     target = spark.createDataFrame(
