@@ -16,11 +16,14 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from atelier import schemas
-from atelier.session import scratch_scope, stage
+from atelier.functions import columns as C
+from atelier.session import broadcast_if_small, scratch_scope, stage
 from atelier.operators.consolidate import canonical_rejects, dimension_rows, loadable, union_sources
+from atelier.operators.report import join_dimensions
 from atelier.operators.upsert import upsert
 from atelier.sources.schema_check import require_declared_schemas
 from atelier.sources.tables import (
@@ -66,19 +69,38 @@ def read_checked_feeds(spark: SparkSession, folder: str) -> Feeds:
     return read_feeds(spark, folder)
 
 
+def _key_hash(keys: list[str]) -> Column:
+    return F.xxhash64(*keys)
+
+
+def _ids_by_key(dimension: DataFrame, table: str) -> tuple[DataFrame, list[str]]:
+    """A dimension's ids with what finds them: the hash of the natural key, if no two keys share one, else the key."""
+    id_col, keys = schemas.DIMENSIONS[table]["id"], schemas.DIMENSIONS[table]["keys"]
+    named = dimension.where(C.all_not_null(keys)).select(id_col, *keys, _key_hash(keys).alias(f"_{id_col}_key"))
+    key = F.struct(*keys)
+    shared = named.groupBy(f"_{id_col}_key").agg(F.min(key).alias("least"), F.max(key).alias("greatest"))
+    if not shared.where("least <> greatest").isEmpty():
+        return named.select(id_col, *keys), keys
+    return broadcast_if_small(named.select(id_col, f"_{id_col}_key"), materialize=False)[0], [f"_{id_col}_key"]
+
+
 def resolve_surrogate_keys(
     batch: DataFrame, craftsman: DataFrame, customer: DataFrame, product: DataFrame
 ) -> DataFrame:
-    """Batch orders keyed by warehouse ids, looked up by natural key in the upserted dimensions."""
-    k, c, p = (schemas.DIMENSIONS[t]["keys"] for t in ("d_craftsman", "d_customer", "d_product"))
-    orders = batch.select("order_created_date", "order_completion_date", "order_status", *k, *c, *p)
-    return (
-        orders.join(craftsman.select("craftsman_id", *k), k)
-        .join(customer.select("customer_id", *c), c)
-        .join(product.select("product_id", *p), p)
-        .select("product_id", "craftsman_id", "customer_id", "order_created_date", "order_completion_date",
-                "order_status")
+    """Batch orders keyed by warehouse ids, looked up by natural key in the upserted dimensions.
+
+    The dimensions must hold every natural key of the batch, as they do after their upserts.
+    Then equal hashes mean equal keys wherever no two keys of a dimension share a hash, and the
+    orders carry hashes through the joins instead of names and long descriptions.
+    """
+    lookups = [_ids_by_key(d, t) for d, t in ((craftsman, "d_craftsman"), (customer, "d_customer"), (product, "d_product"))]
+    hashes = [_key_hash(spec["keys"]).alias(f"_{spec['id']}_key") for spec in schemas.DIMENSIONS.values()]
+    orders = batch.select("*", *hashes).select(
+        "order_created_date", "order_completion_date", "order_status", *[c for _, found_by in lookups for c in found_by]
     )
+    for ids, found_by in lookups:
+        orders = orders.join(ids, found_by)
+    return orders.select(*schemas.FACT_KEYS, *schemas.FACT_UPDATES)
 
 
 def merge_dimension(target: DataFrame, batch: DataFrame, table: str, batch_micros: int, touch: str = "always",
@@ -140,7 +162,7 @@ def load_batch(
 
 def stage_batch(spark: SparkSession, feeds: Feeds, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Consolidate the feeds once into a staging table; returns (loadable, rejects)."""
-    staged = stage(union_sources(feeds), "canonical_batch")
+    staged = union_sources(feeds)
     rejects = write_table(canonical_rejects(staged), f"{out_dir}/canonical_rejects")
     return loadable(staged), rejects
 
@@ -167,18 +189,13 @@ def load_warehouse(
 
 def warehouse_view(frames: WarehouseFrames) -> DataFrame:
     """Every fact row with the natural attributes of its dimensions."""
-    return (
-        frames.f_order.join(frames.d_customer.select("customer_id", "customer_name", "customer_email"),
-                            "customer_id", "left")
-        .join(frames.d_craftsman.select("craftsman_id", "craftsman_name", "craftsman_email"), "craftsman_id", "left")
-        .join(
-            frames.d_product.select("product_id", "product_name", "product_description", "product_price",
-                                    "product_type"),
-            "product_id",
-            "left",
-        )
-        .select(*LOAD_VIEW_COLUMNS)
-    )
+    return join_dimensions(
+        frames.f_order,
+        frames.d_craftsman.select("craftsman_id", "craftsman_name", "craftsman_email"),
+        frames.d_customer.select("customer_id", "customer_name", "customer_email"),
+        frames.d_product.select("product_id", "product_name", "product_description", "product_price", "product_type"),
+        "left",
+    ).select(*LOAD_VIEW_COLUMNS)
 
 
 def read_warehouse_view(spark: SparkSession, warehouse: Warehouse) -> DataFrame:

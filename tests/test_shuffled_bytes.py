@@ -52,6 +52,17 @@ def _batch(spark):
     return spark.createDataFrame(rows, schemas.CANONICAL)
 
 
+def test_orders_are_keyed_by_hashes_and_by_names_where_hashes_collide(spark, no_automatic_broadcast, monkeypatch):
+    monkeypatch.setattr(ld, "broadcast_if_small", lambda df, materialize=True: (df, False))
+    keyed = ld.resolve_surrogate_keys(_batch(spark), *_dimensions(spark))
+    assert "hashpartitioning(product_name" not in _plan(keyed) and "hashpartitioning(_product_id_key" in _plan(keyed)
+    expected = sorted((1 + n % 2, 1 + n % 2, 1 + n % 3, D, None, "created") for n in range(6))
+    assert sorted(tuple(r) for r in keyed.collect()) == expected
+    monkeypatch.setattr(ld, "_key_hash", lambda keys: F.lit(7).cast("long"))
+    collided = ld.resolve_surrogate_keys(_batch(spark), *_dimensions(spark))
+    assert sorted(tuple(r) for r in collided.collect()) == expected
+
+
 def test_star_join_does_not_shuffle_the_attributes_of_few_craftsmen(spark, no_automatic_broadcast):
     fact = spark.createDataFrame([(n, 1 + n % 2, 1 + n % 2, 1 + n % 3, D, None, "done", STAMP) for n in range(6)],
                                  schemas.WAREHOUSE_SCHEMAS["f_order"])
