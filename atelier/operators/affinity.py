@@ -1,120 +1,108 @@
 """Craftsmen whose customers overlap most.
 
-Counting shared customers pairs up all craftsmen of each customer, which grows with
-the square of a customer's craftsmen.  So customers are split by how many craftsmen
-they ordered from:
-
-* Those of up to ``many`` craftsmen are joined with themselves: every row meets at most
-  ``many`` others.
-* The few others enter through groups of craftsmen that share exactly the same of these
-  busy customers.  Overlaps are counted between groups, not craftsmen.  Two craftsmen
-  who share only busy customers are the more alike the fewer customers the second one
-  has, so of each group only the ``top`` + 1 craftsmen with the fewest customers can be
-  among anyone's best: of those who come before another one, at least ``top`` are not the
-  craftsman searched for, and each is at least as similar.
-
-The result is exact: no customer or pair that could matter is left out.
+Listing every pair of craftsmen under each customer they share grows with the square of a
+customer's craftsmen, and a few customers order from nearly everybody.  So no pair is listed.
+Craftsmen are dealt into blocks, and each pair of blocks is compared in one group: the group
+counts what one craftsman shares with the whole other block at once and returns only the
+``top`` most similar ones.  The best of all blocks are then ranked together.
+
+The result is exact.  What is shuffled are the craftsmen's customer lists, once for each block
+on the other side, and a group holds the lists of two blocks.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from atelier.session import stage
 
+# Blocks are as few as these allow: each further one sends all lists once more.
+LEAST_BLOCKS = 8
+BLOCK_CUSTOMERS = 4_000_000
+
+_FOUND = "craftsman_id long, similar_craftsman_id long, shared_customers long, similarity double"
+
 
 def similar_craftsmen(orders: DataFrame, top: int = 10, many: int = 200) -> DataFrame:
-    """For each craftsman the ``top`` others by shared customers over customers of either."""
-    bought = stage(orders.select("craftsman_id", "customer_id").distinct(), "craftsman_customers")
-    reach = bought.groupBy("customer_id").agg(F.count(F.lit(1)).alias("reach"))
-    marked = stage(bought.join(reach, "customer_id"), "craftsman_customers")
-    busy = marked.where(F.col("reach") > many)
-
-    # "group" names the set of busy customers a craftsman has; NULL without any.
-    busy_sets = busy.groupBy("craftsman_id").agg(F.sort_array(F.collect_list("customer_id")).alias("busy"))
-    name = F.sha2(F.concat_ws(",", F.transform("busy", lambda c: c.cast("string"))), 256)
-    sizes = bought.groupBy("craftsman_id").agg(F.count(F.lit(1)).alias("customers"))
+    """For each craftsman the ``top`` others by shared customers over customers of either.
+
+    Fewer than ``many`` craftsmen are not worth a block of their own.
+    """
+    bought = orders.select(F.col("craftsman_id").cast("long"), F.col("customer_id").cast("long")).distinct()
     craftsmen = stage(
-        sizes.join(busy_sets.select("craftsman_id", name.alias("group"), "busy"), "craftsman_id", "left"), "craftsmen"
+        bought.where("craftsman_id IS NOT NULL")
+        .groupBy("craftsman_id")
+        .agg(F.count(F.lit(1)).alias("size"), F.sort_array(F.collect_list("customer_id")).alias("customers")),
+        "craftsman_customers",
     )
-    overlaps = stage(_group_overlaps(craftsmen), "group_overlaps")
-    profile = craftsmen.drop("busy")
-
-    near = _sharing_few(marked.where(F.col("reach") <= many), profile, overlaps)
-    far = _sharing_busy_only(profile, overlaps, top)
-    # A pair found both ways counts with the larger number, which is the whole overlap.
-    pairs = near.unionByName(far).groupBy("craftsman_id", "similar_craftsman_id").agg(
-        F.max("shared").alias("shared_customers"), F.first("either").alias("sizes")
+    count, links = craftsmen.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
+    wanted = max(LEAST_BLOCKS, math.ceil(links / BLOCK_CUSTOMERS))
+    blocks = max(1, min(wanted, math.ceil(count / max(many, 1))))
+
+    own = F.pmod(F.xxhash64("craftsman_id"), F.lit(blocks))
+    other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other")
+    dealt = craftsmen.select("*", own.alias("own"), other)
+    left = dealt.select("craftsman_id", "size", "customers", (F.col("own") * blocks + F.col("other")).alias("cell"))
+    # Columns of the same origin need other names here, or Spark drops them as unused on this side.
+    right = dealt.select(
+        F.col("craftsman_id").alias("other_id"), F.col("size").alias("other_size"),
+        F.col("customers").alias("other_customers"), (F.col("other") * blocks + F.col("own")).alias("cell"),
     )
-    scored = pairs.withColumn("similarity", F.col("shared_customers") / (F.col("sizes") - F.col("shared_customers")))
+    found = left.groupBy("cell").cogroup(right.groupBy("cell")).applyInArrow(_best_of_block(top), _FOUND)
     best = Window.partitionBy("craftsman_id").orderBy(F.desc("similarity"), "similar_craftsman_id")
     return (
-        scored.withColumn("position", F.row_number().over(best))
+        found.withColumn("position", F.row_number().over(best))
         .where(F.col("position") <= top)
         .select("craftsman_id", "position", "similar_craftsman_id", "shared_customers", "similarity")
     )
 
 
-def _group_overlaps(craftsmen: DataFrame) -> DataFrame:
-    """Busy customers that two groups have in common, for groups that share any (and each with itself)."""
-    members = craftsmen.where(F.col("group").isNotNull()).groupBy("group").agg(F.first("busy").alias("busy"))
-    rows = members.select("group", F.explode("busy").alias("customer_id"))
-    other = rows.select(F.col("group").alias("other_group"), "customer_id")
-    return rows.join(other, "customer_id").groupBy("group", "other_group").agg(F.count(F.lit(1)).alias("busy_shared"))
-
-
-def _sharing_few(few: DataFrame, profile: DataFrame, overlaps: DataFrame) -> DataFrame:
-    """Pairs that share a customer of few craftsmen, with their whole overlap."""
-    left = few.select("customer_id", "craftsman_id")
-    right = few.select("customer_id", F.col("craftsman_id").alias("similar_craftsman_id"))
-    pairs = (
-        left.join(right, "customer_id")
-        .where(F.col("craftsman_id") < F.col("similar_craftsman_id"))
-        .groupBy("craftsman_id", "similar_craftsman_id")
-        .agg(F.count(F.lit(1)).alias("few_shared"))
-    )
-    other = profile.select(
-        F.col("craftsman_id").alias("similar_craftsman_id"), F.col("customers").alias("other_customers"),
-        F.col("group").alias("other_group"),
-    )
-    whole = (
-        pairs.join(profile, "craftsman_id")
-        .join(other, "similar_craftsman_id")
-        .join(overlaps, ["group", "other_group"], "left")
-        .select(
-            "craftsman_id", "similar_craftsman_id",
-            (F.col("few_shared") + F.coalesce("busy_shared", F.lit(0))).alias("shared"),
-            (F.col("customers") + F.col("other_customers")).alias("either"),
-        )
-    )
-    swapped = whole.select(
-        F.col("similar_craftsman_id").alias("craftsman_id"), F.col("craftsman_id").alias("similar_craftsman_id"),
-        "shared", "either",
-    )
-    return whole.unionByName(swapped)
-
-
-def _sharing_busy_only(profile: DataFrame, overlaps: DataFrame, top: int) -> DataFrame:
-    """Best pairs by busy customers alone (a pair that shares others too is found with its whole overlap)."""
-    grouped = profile.where(F.col("group").isNotNull())
-    fewest = [F.col("customers"), F.col("craftsman_id")]
-    few = (
-        grouped.withColumn("_rank", F.row_number().over(Window.partitionBy("group").orderBy(*fewest)))
-        .where(F.col("_rank") <= top + 1)
-        .select(F.col("group").alias("other_group"), "customers", "craftsman_id")
-    )
-    same_overlap = Window.partitionBy("group", "busy_shared").orderBy(*fewest)
-    candidates = (
-        overlaps.join(few, "other_group")
-        .withColumn("_rank", F.row_number().over(same_overlap))
-        .where(F.col("_rank") <= top + 1)
-        .select("group", F.col("busy_shared").alias("shared"), F.col("craftsman_id").alias("similar_craftsman_id"),
-                F.col("customers").alias("other_customers"))
-    )
-    return (
-        grouped.join(candidates, "group")
-        .where(F.col("craftsman_id") != F.col("similar_craftsman_id"))
-        .select("craftsman_id", "similar_craftsman_id", "shared",
-                (F.col("customers") + F.col("other_customers")).alias("either"))
-    )
+def _lists(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The ids and sizes of a block's craftsmen, all their customers in a row, and how many each has there."""
+    ids, sizes, customers, _ = block.sort_by(block.column_names[0]).combine_chunks().columns
+    customers = customers.combine_chunks()
+    lengths = customers.value_lengths().to_numpy(zero_copy_only=False)
+    return ids.to_numpy(), sizes.to_numpy(), customers.flatten().to_numpy(zero_copy_only=False), lengths
+
+
+def _best_of_block(top: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Finds, for each craftsman of the first block, the ``top`` most similar ones of the second."""
+
+    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
+        columns = [[np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0)]]
+        if left.num_rows and right.num_rows:
+            ids, sizes, customers, lengths = _lists(left)
+            other_ids, other_sizes, other_customers, other_lengths = _lists(right)
+            # The second block by customer: places[begin:end] are the craftsmen of one.
+            order = np.argsort(other_customers, kind="stable")
+            places = np.repeat(np.arange(len(other_ids)), other_lengths)[order]
+            begins = np.searchsorted(other_customers, customers, "left", order)
+            ends = np.searchsorted(other_customers, customers, "right", order)
+            stops = np.cumsum(lengths)
+            for i, (start, stop) in enumerate(zip((stops - lengths).tolist(), stops.tolist(), strict=True)):
+                spans = zip(begins[start:stop].tolist(), ends[start:stop].tolist(), strict=True)
+                met = [places[a:b] for a, b in spans if a < b]
+                if not met:
+                    continue
+                shared = np.bincount(np.concatenate(met), minlength=len(other_ids))
+                shared[other_ids == ids[i]] = 0
+                near = np.flatnonzero(shared)
+                similarity = shared[near] / (sizes[i] + other_sizes[near] - shared[near])
+                if len(near) > top:
+                    likely = similarity >= np.partition(similarity, -top)[-top]
+                    near, similarity = near[likely], similarity[likely]
+                # Equal ones stay in the order of their ids.
+                first = np.argsort(-similarity, kind="stable")[:top]
+                row = (np.full(len(first), ids[i]), other_ids[near[first]], shared[near[first]], similarity[first])
+                for column, values in zip(columns, row, strict=True):
+                    column.append(values)
+        names = ["craftsman_id", "similar_craftsman_id", "shared_customers", "similarity"]
+        return pa.table([np.concatenate(c) for c in columns], names=names)
+
+    return compare

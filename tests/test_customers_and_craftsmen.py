@@ -53,6 +53,14 @@ def test_similar_craftsmen_equal_all_pairs_compared(spark, many):
     assert (500, 1) not in got
 
 
+def test_similar_craftsmen_are_found_without_listing_pairs(spark):
+    """Joining craftsmen through their customers would write a row for every pair and customer."""
+    rows = spark.createDataFrame([(a, c) for a in range(30) for c in range(a % 4 + 1)], "craftsman_id long, customer_id long")
+    found = similar_craftsmen(rows, many=4)
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() == 300
+
+
 def test_retention_has_a_row_for_months_without_orders(spark):
     rows = [(1, D(2026, 1, 1), Decimal(10)), (1, D(2026, 4, 1), Decimal(5)), (2, D(2026, 1, 1), None),
             (2, D(2026, 1, 1), Decimal(1)), (3, D(2026, 3, 1), None)]
