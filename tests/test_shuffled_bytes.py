@@ -7,16 +7,20 @@ from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from atelier import schemas
 from atelier.operators import consolidate as cons
+from atelier.operators import reconcile as rec
 from atelier.operators import report as rep
 from atelier.operators import upsert as up
 from atelier.plans import load as ld
 from atelier.session import stage
+from atelier.sources.tables import empty_feeds
 
 D = dt.date(2026, 5, 1)
 STAMP = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -96,3 +100,17 @@ def test_large_batches_are_merged_in_one_shuffle_with_the_same_rows(spark, touch
     large = merged()
     assert "hashpartitioning(name" not in _plan(large)
     assert len(small) == 6 and sorted((tuple(r) for r in large.collect()), key=repr) == small
+
+
+def test_order_rows_are_accounted_for_by_hashes(spark, no_automatic_broadcast, monkeypatch):
+    records = _batch(spark)
+    nameless = records.where("order_id = 0").withColumn("craftsman_name", F.lit(None).cast("string"))
+    mailless = records.where("order_id = 0").withColumn("craftsman_email", F.lit(None).cast("string"))
+    done = records.where("order_id = 1").withColumn("order_status", F.lit("done"))
+    wide = reduce(DataFrame.unionByName, [records, records, nameless, mailless, done])
+    feeds = empty_feeds(spark).replace(craft_market_wide=wide.select(*schemas.FEED_SCHEMAS["craft_market_wide"].names))
+    plans = []
+    monkeypatch.setattr(rec, "stage", lambda df, name: plans.append(_plan(df)) or stage(df, name))
+    found = {tuple(r) for r in rec.feed_reconciliation(feeds).collect()}
+    assert found == {("source1", "loaded", 11, 6), ("source1", "superseded", 2, 1), ("source1", "rejected", 2, 0)}
+    assert not any(f"hashpartitioning({c}#" in plan for plan in plans for c in ("craftsman_name", "order_id"))
