@@ -11,8 +11,8 @@ When a batch holds several attribute tuples for one key, the greatest tuple wins
 NULL lowest, so the result does not depend on the order rows arrive in.
 
 Plan shape: the batch is first reduced to one winner per key (partial
-aggregation, so a key repeated a million times costs one row per map task) and
-staged.  When the winners are under the broadcast bound (a counted size), the target
+aggregation, so a key repeated a million times costs one row per map task) and,
+unless the batch is known to be large, staged.  When the winners are under the broadcast bound (a counted size), the target
 is left-joined to them and they are anti-joined to the target's matched keys; both
 joins broadcast them, so the target is streamed without a shuffle.  Otherwise both
 sides shuffle on the keys, once: a full outer join, staged, gives the updated rows
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from atelier.functions import columns as C
 from atelier.operators.keys import assign_ids
-from atelier.session import broadcast_if_small, max_long, stage, ts_lit
+from atelier.session import BROADCAST_ROW_LIMIT, broadcast_if_small, max_long, stage, ts_lit
 
 _HIT = "_upsert_hit"
 _HELD = "_upsert_held"
@@ -54,6 +54,7 @@ def upsert(
     stamp_col: str = "load_dttm",
     keep_greater_since: int | None = None,
     highest_id: int | None = None,
+    batch_rows: int | None = None,
 ) -> DataFrame:
     """Upsert ``batch`` into ``target`` on ``keys``; returns the whole table after the upsert.
 
@@ -63,11 +64,15 @@ def upsert(
     after that time keep its own tuple when it is greater than the batch's, so that
     successive micro-batches of one stream resolve conflicts as a single batch would.
     ``highest_id`` is the highest id already given, for a target that is only a part of its table.
+    ``batch_rows`` is the size of a batch in which few keys repeat: if it is above the broadcast bound,
+    the winners go into the join as they leave their shuffle, neither stored nor shuffled again.
     """
     if touch not in ("always", "changed"):
         raise ValueError("touch must be 'always' or 'changed'")
     # A batch row with a NULL key part could never be matched again; it is not inserted.
-    winners, small = broadcast_if_small(pick_winners(batch.where(C.all_not_null(keys)), keys, updates))
+    winners, small = pick_winners(batch.where(C.all_not_null(keys)), keys, updates), False
+    if batch_rows is None or batch_rows <= BROADCAST_ROW_LIMIT:
+        winners, small = broadcast_if_small(winners)
     stamp = ts_lit(batch_micros)
     incoming = winners.select(*keys, *[F.col(c).alias(_new(c)) for c in updates]).withColumn(_HIT, F.lit(True))
     if small:

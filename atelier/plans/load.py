@@ -119,7 +119,8 @@ def merge_dimension(target: DataFrame, batch: DataFrame, table: str, batch_micro
 
 
 def merge_order_fact(target: DataFrame, keyed: DataFrame, batch_micros: int, touch: str = "always",
-                     keep_greater_since: int | None = None, highest_id: int | None = None) -> DataFrame:
+                     keep_greater_since: int | None = None, highest_id: int | None = None,
+                     batch_rows: int | None = None) -> DataFrame:
     return upsert(
         target,
         keyed,
@@ -130,6 +131,7 @@ def merge_order_fact(target: DataFrame, keyed: DataFrame, batch_micros: int, tou
         touch=touch,
         keep_greater_since=keep_greater_since,
         highest_id=highest_id,
+        batch_rows=batch_rows,
     )
 
 
@@ -155,7 +157,7 @@ def load_batch(
     if stop_after == "dimensions":
         raise LoadStopped(partial)
     keyed = resolve_surrogate_keys(batch, written["d_craftsman"], written["d_customer"], written["d_product"])
-    fact = merge_order_fact(frames.f_order, keyed, batch_micros, touch, keep_greater_since)
+    fact = merge_order_fact(frames.f_order, keyed, batch_micros, touch, keep_greater_since, batch_rows=batch.count())
     write_table(fact, targets["f_order"])
     return partial.replace(f_order=targets["f_order"])
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from atelier import schemas
+from atelier.session import broadcast_if_small
 from atelier.sources.tables import Feeds
 
 ORDER_COLS = [f.name for f in schemas.ORDER_GROUP]
@@ -49,8 +50,9 @@ def source_catalog_orders(orders: DataFrame, listings: DataFrame) -> DataFrame:
 
 def source_normalized(orders: DataFrame, craftsmen: DataFrame, customers: DataFrame) -> DataFrame:
     """Feed 3: orders with embedded products, joined to craftsman and customer lookups."""
-    o, k, c = orders.alias("o"), craftsmen.alias("k"), customers.alias("c")
-    # Craftsmen are few: joined last, by broadcast, their attributes are not shuffled with the orders.
+    # Craftsmen are few: joined last, by broadcast, they spare the orders, wide by then, a second shuffle.
+    few, _ = broadcast_if_small(craftsmen)
+    o, k, c = orders.alias("o"), few.alias("k"), customers.alias("c")
     joined = o.join(c, F.col("o.customer_id") == F.col("c.customer_id"), "inner").join(
         k, F.col("o.craftsman_id") == F.col("k.craftsman_id"), "inner"
     )

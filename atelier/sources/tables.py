@@ -32,7 +32,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 
 def write_table(df: DataFrame, path: str, mode: str = "error") -> DataFrame:
     """Write a DataFrame as a Parquet table and return the table read back."""
-    df.write.mode(mode).parquet(path)
+    df.write.mode(mode).option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

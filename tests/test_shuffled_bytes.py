@@ -20,6 +20,7 @@ from atelier.operators import report as rep
 from atelier.operators import upsert as up
 from atelier.plans import load as ld
 from atelier.session import stage
+from atelier.sources.feeds import source_normalized
 from atelier.sources.tables import empty_feeds
 
 D = dt.date(2026, 5, 1)
@@ -114,3 +115,21 @@ def test_order_rows_are_accounted_for_by_hashes(spark, no_automatic_broadcast, m
     found = {tuple(r) for r in rec.feed_reconciliation(feeds).collect()}
     assert found == {("source1", "loaded", 11, 6), ("source1", "superseded", 2, 1), ("source1", "rejected", 2, 0)}
     assert not any(f"hashpartitioning({c}#" in plan for plan in plans for c in ("craftsman_name", "order_id"))
+
+
+def test_orders_are_not_shuffled_for_few_craftsmen(spark, no_automatic_broadcast):
+    feeds = empty_feeds(spark)
+    plan = _plan(source_normalized(feeds.craft_market_orders, feeds.craft_market_craftsmans, feeds.craft_market_customers))
+    assert "hashpartitioning(customer_id" in plan and "hashpartitioning(craftsman_id" not in plan
+
+
+def test_winners_of_a_batch_known_to_be_large_are_shuffled_once(spark, no_automatic_broadcast, monkeypatch):
+    target = spark.createDataFrame([(1, "a", 1, STAMP), (2, "b", 2, STAMP), (3, None, 3, STAMP)],
+                                   "id long, name string, size long, load_dttm timestamp")
+    batch = spark.createDataFrame([("a", 5), ("a", 4), ("c", None), (None, 7)], "name string, size long")
+    small = sorted((tuple(r) for r in up.upsert(target, batch, ["name"], ["size"], "id", 5_000_000).collect()), key=repr)
+    plans = []
+    monkeypatch.setattr(up, "stage", lambda df, name: plans.append(_plan(df)) or stage(df, name))
+    large = up.upsert(target, batch, ["name"], ["size"], "id", 5_000_000, batch_rows=up.BROADCAST_ROW_LIMIT + 1)
+    assert len(small) == 4 and sorted((tuple(r) for r in large.collect()), key=repr) == small
+    assert [plan.count("Exchange hashpartitioning(name") for plan in plans] == [2]
