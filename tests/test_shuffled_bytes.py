@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from atelier import schemas
 from atelier.operators import consolidate as cons
+from atelier.operators import incremental as inc
 from atelier.operators import reconcile as rec
 from atelier.operators import report as rep
 from atelier.operators import upsert as up
 from atelier.plans import load as ld
-from atelier.session import stage
+from atelier.session import stage, utc_micros
 from atelier.sources.feeds import source_normalized
 from atelier.sources.tables import empty_feeds
 
@@ -133,3 +134,35 @@ def test_winners_of_a_batch_known_to_be_large_are_shuffled_once(spark, no_automa
     large = up.upsert(target, batch, ["name"], ["size"], "id", 5_000_000, batch_rows=up.BROADCAST_ROW_LIMIT + 1)
     assert len(small) == 4 and sorted((tuple(r) for r in large.collect()), key=repr) == small
     assert [plan.count("Exchange hashpartitioning(name") for plan in plans] == [2]
+
+
+def test_a_large_delta_finds_the_same_customers_without_moving_orders(spark, monkeypatch):
+    craftsman, customer, product = _dimensions(spark)
+    later = STAMP + dt.timedelta(days=9)
+    customer = customer.withColumn("load_dttm", F.when(F.col("customer_id") == 2, F.lit(later)).otherwise(F.col("load_dttm")))
+    # Customer 3 has a new order of a product that does not exist, and customer 1 a new one besides old ones.
+    rows = [(1, 1, 1, 1, STAMP), (2, 1, 2, 1, later - dt.timedelta(days=1)), (3, 2, 1, 2, STAMP), (4, 9, 1, 3, later), (5, 1, 1, 3, STAMP)]
+    fact = spark.createDataFrame([(o, p, k, c, D, None, "done", at) for o, p, k, c, at in rows], schemas.WAREHOUSE_SCHEMAS["f_order"])
+
+    def changed():
+        found = inc.changed_customers(fact, craftsman, customer, product, utc_micros(STAMP))
+        return sorted(tuple(r) for r in found.select("customer_id", F.unix_micros("newest")).collect())
+
+    small = changed()
+    assert [c for c, _ in small] == [1, 2]
+    monkeypatch.setattr(inc, "BROADCAST_ROW_LIMIT", 0)
+    monkeypatch.setattr(inc, "star_join", None)
+    assert changed() == small
+
+
+@pytest.mark.parametrize("limit", [0, inc.BROADCAST_ROW_LIMIT])
+def test_replaced_owners_keep_the_ids_of_their_months(spark, limit, monkeypatch):
+    monkeypatch.setattr(inc, "BROADCAST_ROW_LIMIT", limit)
+    months = [dt.date(2026, m, 1) for m in (1, 2, 3)]
+    report = spark.createDataFrame(
+        [(1, 7, months[0], "old"), (2, 7, months[1], "old"), (3, 8, months[0], "old"), (4, None, months[0], "old")],
+        "id long, owner long, report_period date, value string")
+    rows = spark.createDataFrame([(7, months[1], "new"), (7, months[2], "new")], "owner long, report_period date, value string")
+    replaced = inc.replace_owners(report, rows, spark.createDataFrame([(7,)], "owner long"), "owner")
+    assert sorted(tuple(r) for r in replaced.select("id", "report_period", "value").collect()) == [
+        (2, months[1], "new"), (3, months[0], "old"), (4, months[0], "old"), (5, months[2], "new")]
