@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 from atelier import schemas
 from atelier.operators import consolidate as cons
 from atelier.operators import incremental as inc
+from atelier.operators import keys
 from atelier.operators import reconcile as rec
 from atelier.operators import report as rep
 from atelier.operators import upsert as up
 from atelier.plans import load as ld
+from atelier.plans import reporting
 from atelier.session import stage, utc_micros
 from atelier.sources.feeds import source_normalized
-from atelier.sources.tables import empty_feeds
+from atelier.sources.tables import Warehouse, empty_feeds, read_report, write_table
 
 D = dt.date(2026, 5, 1)
 STAMP = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -166,3 +168,22 @@ def test_replaced_owners_keep_the_ids_of_their_months(spark, limit, monkeypatch)
     replaced = inc.replace_owners(report, rows, spark.createDataFrame([(7,)], "owner long"), "owner")
     assert sorted(tuple(r) for r in replaced.select("id", "report_period", "value").collect()) == [
         (2, months[1], "new"), (3, months[0], "old"), (4, months[0], "old"), (5, months[2], "new")]
+
+
+def test_report_rows_are_numbered_without_being_sorted(spark, scratch, monkeypatch):
+    craftsman, customer, product = _dimensions(spark)
+    # Customer 2 has two rows, and customer 3 no birthday, so no report rows.
+    customer = customer.union(customer.where("customer_id = 2")).withColumn(
+        "customer_birthday", F.when(F.col("customer_id") != 3, F.col("customer_birthday")))
+    rows = [(n, 1, 1, 1 + n % 3, dt.date(2026, 1 + n % 4, 1), None, "done", STAMP) for n in range(12)]
+    tables = {"d_craftsman": craftsman, "d_customer": customer, "d_product": product,
+              "f_order": spark.createDataFrame(rows, schemas.WAREHOUSE_SCHEMAS["f_order"])}
+    for name, table in tables.items():
+        write_table(table, f"{scratch}/{name}")
+    staged = []
+    monkeypatch.setattr(keys, "stage", lambda df, name: staged.append(df.columns) or stage(df, name))
+    built = reporting.build_customer_report(spark, Warehouse.in_folder(scratch), f"{scratch}/out").report
+    found = sorted((r["id"], r["customer_id"], r["report_period"]) for r in read_report(spark, built).collect())
+    assert [i for i, _, _ in found] == list(range(1, 13))
+    assert [c for _, c, _ in found] == [1] * 4 + [2] * 8 and [f[1:] for f in found] == sorted(f[1:] for f in found)
+    assert staged and not any("customer_name" in columns for columns in staged)
