@@ -6,6 +6,7 @@ The tables are made up for the test.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 from functools import reduce
 
@@ -187,3 +188,21 @@ def test_report_rows_are_numbered_without_being_sorted(spark, scratch, monkeypat
     assert [i for i, _, _ in found] == list(range(1, 13))
     assert [c for _, c, _ in found] == [1] * 4 + [2] * 8 and [f[1:] for f in found] == sorted(f[1:] for f in found)
     assert staged and not any("customer_name" in columns for columns in staged)
+
+
+def test_reports_are_compared_by_customer(spark, no_automatic_broadcast):
+    def report(rows):
+        frame = spark.createDataFrame(rows, "customer_id long, report_period date, customer_name string")
+        others = [F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.REPORT if f.name not in frame.columns]
+        return frame.select("*", *others)
+
+    months = [dt.date(2026, m, 1) for m in (1, 2, 3)]
+    left = report([(1, months[0], "Cy"), (1, months[1], "Cy"), (2, months[0], None), (3, None, "Di")])
+    right = report([(1, months[0], "Cy"), (1, months[2], "Cy"), (2, months[0], "Bo"), (3, None, "Di")])
+    found = inc.report_differences(left, right)
+    assert "hashpartitioning(customer_id" in _plan(found) and not re.search(r"hashpartitioning\([^)]*report_period", _plan(found))
+    rows = found.collect()
+    assert {(r["customer_id"], r["report_period"], r["side"]) for r in rows} == {
+        (1, months[1], "left_only"), (1, months[2], "right_only"), (2, months[0], "different"),
+        (3, None, "left_only"), (3, None, "right_only")}
+    assert len(rows) == 5 and [r["changed_columns"] for r in rows if r["side"] == "different"] == [["customer_name"]]
